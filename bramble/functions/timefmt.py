@@ -25,7 +25,7 @@ def duration_label(seconds: Column) -> Column:
     """'Xm Ys' below an hour, else 'Xh Ym Zs'. 3600 gives '1h 0m 0s', 600 gives '10m 0s'."""
     s = seconds.cast("bigint")
     h = F.floor(s / 3600).cast("bigint")
-    m = F.floor((s % 3600) / 60).cast("bigint")
-    sec = (s % 60).cast("bigint")
+    m = F.floor(F.pmod(s, F.lit(3600)) / 60).cast("bigint")
+    sec = F.pmod(s, F.lit(60)).cast("bigint")
     return F.when(s < 3600, F.format_string("%dm %ds", F.floor(s / 60).cast("bigint"), sec)) \
         .otherwise(F.format_string("%dh %dm %ds", h, m, sec))
