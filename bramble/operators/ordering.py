@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bramble.functions.text import col_of
-from bramble.session import shared_dir
+from bramble.session import durable
 
 
 def small_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
@@ -39,12 +39,10 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "position",
     Work and memory per task are bounded by the range partition size, not the result size.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = durable(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                     .withColumn("_pid", F.spark_partition_id())
+                     .withColumn("_mid", F.monotonically_increasing_id()))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -16,7 +16,7 @@ from bramble.operators import workouts as W
 from bramble.operators.constraints import check_constraints, clean_remainder
 from bramble.operators.filters import fetch
 from bramble.operators.ordering import positions
-from bramble.session import scratch_path
+from bramble.session import durable, scratch_path
 from bramble.sources.files import write_parquet
 from bramble.sources.tables import read_table
 
@@ -129,7 +129,7 @@ def run_finished_sets_to_records(spark: SparkSession, tables_dir: str, lake_dir:
     if has_ledger:
         cand = cand.join(spark.read.parquet(ledger_dir).select("session_id", "set_id"),
                          ["session_id", "set_id"], "left_anti")
-    cand = cand.checkpoint(eager=True)
+    cand = durable(cand)
     bad = cand.where(~F.col("ok")).select("session_id", "set_id", "user_id", "exercise", "weight", "reps")
     bad.write.mode("append").parquet(quarantine_dir)
 
@@ -137,7 +137,7 @@ def run_finished_sets_to_records(spark: SparkSession, tables_dir: str, lake_dir:
     base = spark.read.parquet(records_dir).agg(F.coalesce(F.max("r_logId"), F.lit(0))).first()[0]
     good = positions(cand.where(F.col("ok")),
                      [F.col("session_id"), F.col("exercise"), F.col("set_number"), F.col("set_id")], "_k")
-    new = good.select(
+    new = durable(good.select(
         (F.lit(base) + F.col("_k")).cast("bigint").alias("r_logId"),
         F.col("user_id").cast("bigint").alias("r_userId"),
         F.col("e_exerciseId").cast("int").alias("r_exerciseId"),
@@ -145,7 +145,7 @@ def run_finished_sets_to_records(spark: SparkSession, tables_dir: str, lake_dir:
         F.col("set_number").cast("int").alias("r_setNumber"),
         F.col("_weight").cast("decimal(5,2)").alias("r_weight"),
         F.col("_reps").cast("int").alias("r_reps"),
-        "session_id", "set_id").checkpoint(eager=True)
+        "session_id", "set_id"))
     records_cols = ["r_logId", "r_userId", "r_exerciseId", "r_logDate", "r_setNumber", "r_weight", "r_reps"]
     new.select(*records_cols).write.mode("append").parquet(records_dir)
     new.select("session_id", "set_id", "r_logId").write.mode("append").parquet(ledger_dir)

@@ -56,3 +56,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one run's output named ``name``."""
     return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def durable(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint the files survive the loss of an executor, and every later
+    use reads the same rows.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
