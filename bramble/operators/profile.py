@@ -58,25 +58,26 @@ def top_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: count, mean, sample std, min, interpolated quartiles, max (DOUBLE).
+    """Per column: count, mean, sample std (NULL below 2 values), min, interpolated
+    quartiles and max, as DOUBLE. Empty columns give count 0 and NULL statistics.
 
-    One aggregate pass; exact ``percentile`` memory follows each column's distinct values.
+    Columns are stacked into (column_name, value) pairs; moments come from one grouped
+    aggregate and the quartiles from ``exact_quantiles``, which never holds a column's
+    distinct values in one task.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
-    one = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-                     F.col(f"mean{i}").alias("mean"),
-                     F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")).alias("std"),
-                     F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                     F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-                     F.col(f"max{i}").alias("max"))
-            for i, c in enumerate(columns)]
-    return one.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    from bramble.operators.quantiles import exact_quantiles
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("_p")).select("_p.column_name", "_p.value").where(F.col("value").isNotNull())
+    moments = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    qs = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75]).drop("n")
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _ord int")
+    out = names.join(moments, "column_name", "left").join(qs, "column_name", "left")
+    return out.select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
+                      F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
+                      F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
