@@ -103,10 +103,12 @@ def null_missing_tokens(c: str | Column, tokens: Sequence[str] = MISSING_TOKENS)
     return F.when(~v.isin(*tokens), v)
 
 
-def read_survey_raw(df: DataFrame, columns: Sequence[str] = RAW_SURVEY_COLUMNS) -> DataFrame:
-    """The export as text: required columns in export order, missing-value tokens as NULL."""
+def read_survey_raw(df: DataFrame, columns: Sequence[str] = RAW_SURVEY_COLUMNS,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """The export as text: required columns in export order, missing-value tokens as NULL,
+    then the ``keep`` columns unchanged."""
     require_columns(df, columns)
-    return df.select(*[null_missing_tokens(c).alias(c) for c in columns])
+    return df.select(*[null_missing_tokens(c).alias(c) for c in columns], *keep)
 
 
 def normalize_answer(c: str | Column) -> Column:

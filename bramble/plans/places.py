@@ -12,11 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bramble.functions.geo import KM_PER_MILE, haversine_km, radius_km, to_unit
 from bramble.operators import geo as G
 from bramble.operators.filters import deleted_filter, name_filter, range_filter, type_filter
 from bramble.operators.ordering import paginate, positions, small_positions, top_k
+from bramble.sources.pages import flatten_json_pages
 from bramble.sources.tables import read_table
 
 PLACE_COLUMNS = ["id", "wikiDataId", "type", "name", "countryCode", "regionCode", "latitude", "longitude",
@@ -240,3 +242,18 @@ def place_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = pairs.join(a, "from_id", "left").join(b, "to_id", "left")
     km = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
     return j.select("from_id", "to_id", km.alias("distance_km"), (km / KM_PER_MILE).alias("distance_mi"))
+
+
+# Fields of one place in a stored search response, as the place service returns them.
+PLACE_ITEM_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("wikiDataId", T.StringType()),
+    T.StructField("type", T.StringType()), T.StructField("name", T.StringType()),
+    T.StructField("city", T.StringType()), T.StructField("countryCode", T.StringType()),
+    T.StructField("regionCode", T.StringType()), T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()), T.StructField("population", T.LongType())])
+
+
+def flatten_place_pages(pages: DataFrame, body_col: str = "body", keep: Sequence[str] = ("request",)) -> DataFrame:
+    """Stored place-search responses (one JSON body per page) as one row per returned place,
+    with the total the service reported; failed pages keep one row with ``ok = false``."""
+    return flatten_json_pages(pages, PLACE_ITEM_SCHEMA, body_col, keep)

@@ -21,7 +21,7 @@ from bramble.operators.ordering import (priority_order, range_label_key, small_p
                                         top_k)
 from bramble.operators.profile import missing_rates, profile_schema, top_values
 from bramble.session import scratch_path
-from bramble.sources.files import write_csv, write_parquet
+from bramble.sources.files import all_text_schema, read_csv_folder, write_csv, write_parquet
 from bramble.sources.tables import read_table
 
 # Display order of Yes/No style answers, then of work-interference answers.
@@ -37,6 +37,20 @@ def survey_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_survey_raw(read_table(spark, tables_dir, "survey_responses"))
 
 
+def survey_folder_ingest(spark: SparkSession, folder: str, file_col: str = "source_file",
+                         multiline: bool = True) -> DataFrame:
+    """Every CSV export in the landing ``folder`` as one raw table, with each row's file name.
+
+    All 27 columns are read as text and missing-value tokens become NULL, as for a single
+    export. Free-text comments may hold line breaks inside quotes, so files are read whole
+    (``multiline``) and the read runs in parallel across the files of the folder. A folder
+    without a CSV file raises.
+    """
+    df = read_csv_folder(spark, folder, all_text_schema(RAW_SURVEY_COLUMNS), file_col=file_col,
+                         multiline=multiline)
+    return read_survey_raw(df, keep=[file_col])
+
+
 def survey_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_survey(survey_raw(spark, tables_dir))
 
