@@ -54,10 +54,15 @@ def _append_new(batch: DataFrame, path: str) -> None:
 def land_batch(batch: DataFrame, events_path: str, quarantine_path: str) -> None:
     """One micro-batch: dedupe, split valid from invalid, append what is new to each table.
 
-    The batch is persisted once because both tables read it.
+    One range shuffle on (event_date, session_id, seq) serves both the dedupe (copies of an
+    event are equal, so they share a date) and the partitioned write: each task holds a run
+    of consecutive dates, so a batch writes about one file per date and task range instead of
+    one per date in every task, and a date with a large share of the events still spreads
+    over several tasks. The batch is persisted once because both tables read it.
     """
-    rows = batch.select(*EVENT_COLUMNS).dropDuplicates(EVENT_KEY) \
-        .withColumn("event_date", utc_date(F.col("ts"))).withColumn("_ok", event_is_valid())
+    rows = batch.select(*EVENT_COLUMNS).withColumn("event_date", utc_date(F.col("ts"))) \
+        .repartitionByRange("event_date", *EVENT_KEY) \
+        .dropDuplicates(["event_date", *EVENT_KEY]).withColumn("_ok", event_is_valid())
     rows = rows.persist()
     try:
         _append_new(rows.where(F.col("_ok")).drop("_ok"), events_path)
