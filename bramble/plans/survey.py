@@ -226,14 +226,13 @@ def survey_dashboard(spark: SparkSession, tables_dir: str, year: int | None = 20
     linked = linked_filter(base, selections)
 
     def long(df: DataFrame, panel: str, g1: str | None, g2: str | None, measures: list[str]) -> DataFrame:
+        """The panel's measures as rows; one unpivot, so the panel is computed once."""
         gcols = [F.col(g1).cast("string") if g1 else F.lit(None).cast("string"),
                  F.col(g2).cast("string") if g2 else F.lit(None).cast("string")]
-        parts = [df.select(F.lit(panel).alias("panel"), gcols[0].alias("group_1"), gcols[1].alias("group_2"),
-                           F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        wide = df.select(gcols[0].alias("group_1"), gcols[1].alias("group_2"),
+                         *[F.col(m).cast("double").alias(m) for m in measures])
+        return wide.unpivot(["group_1", "group_2"], measures, "measure", "value").select(
+            F.lit(panel).alias("panel"), "group_1", "group_2", "measure", "value")
 
     k = agg.kpis(linked, {"treatment_rate": "treatment", "benefits_rate": "benefits",
                           "family_history_rate": "family_history"})
