@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.llm import decontamination, mixing, sharding, simhash, toxicity
+from bramble.llm import decontamination, html_text, mixing, quality, sharding, simhash
+from bramble.llm import toxicity, url_reputation, vector_search
 from bramble.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -17,6 +18,13 @@ MOST_PASSES = 2
 #: Labels that the toxicity model may learn from, and the score from which it rejects a document.
 TOXICITY_LEARNED = "crc32(cast(cast(doc_id as string) as binary)) % 4 <> 2"
 REJECTED_FROM = 0.3
+#: The same for the quality model, which accepts documents from its score on.
+QUALITY_LEARNED = "crc32(cast(cast(doc_id as string) as binary)) % 5 <> 0"
+GOOD_FROM = 0.3
+ADDRESS_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
+                 ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+#: A host is blocked if more than this share of its pages is surely bad.
+MOST_BAD_PAGES = 0.3
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +79,37 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", (~F.expr(TOXICITY_LEARNED)).alias("held_out"),
                        toxicity.score_column(model, "text").alias("score")).withColumn(
         "predicted", (F.col("score") >= REJECTED_FROM).cast("int"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out to measure accuracy."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.fit(docs, read_table(spark, tables_dir, "labels").where(QUALITY_LEARNED))
+    return docs.select("doc_id", (~F.expr(QUALITY_LEARNED)).alias("held_out"),
+                       quality.score_column(model, "text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty vectors with the highest inner product for every twentieth vector."""
+    vectors = vector_search.whole_components(read_table(spark, tables_dir, "embeddings"), 64)
+    return vector_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", html_text.text_column("html").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to allow or block. A page counts as judged if the document that its address ends
+    in has a quality label."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    document = F.expr(r"try_cast(regexp_extract(url, '/(\\d+)(?:\\.html)?/?(?:[?#]|$)', 1) as bigint)")
+    outcomes = (pages.select(url_reputation.host("url").alias("host"), document.alias("doc_id"))
+                .join(read_table(spark, tables_dir, "labels"), "doc_id")
+                .select("host", (1 - F.col("quality")).alias("bad")))
+    return url_reputation.judge_urls(pages, outcomes, ADDRESS_RULES, MOST_BAD_PAGES).select(
+        "page.page_id", "host", "path", "rule", "verdict")
