@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.llm import decontamination, html_text, mixing, quality, sharding, simhash
-from bramble.llm import toxicity, url_reputation, vector_search
+from bramble.llm import decontamination, html_text, mixing, quality, repeats, sharding
+from bramble.llm import simhash, toxicity, url_reputation, vector_search
 from bramble.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 DIFFERING_BITS = 4
 SHARDS = 16
+#: Bytes from which a passage that occurs again is removed.
+REPEATED_BYTES = 400
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_PASSES = 2
@@ -113,3 +115,11 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .select("host", (1 - F.col("quality")).alias("bad")))
     return url_reputation.judge_urls(pages, outcomes, ADDRESS_RULES, MOST_BAD_PAGES).select(
         "page.page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.mark_repeats(docs, REPEATED_BYTES).select(
+        "doc.doc_id", repeats.removal_report("doc.text", "spans").alias("report")).select(
+        "doc_id", "report.*")
