@@ -26,7 +26,7 @@ from bramble.llm.tables import stored
 GRAM = 128
 #: Different surroundings of one gram that are sorted together. More of them are compared by
 #: counting the hashes of their passages, which splits any group over all tasks.
-GROUP = 256
+GROUP = 16_384
 #: Bytes of a text that are looked at together.
 PIECE = 2 ** 17
 REPORT = (StructType().add("n_bytes", LongType()).add("n_removed", LongType())
