@@ -51,16 +51,23 @@ def benchmark_windows(items: DataFrame, n: int, item_id: str = "item_id",
                     .alias("window"))
             .groupBy("window").agg(F.collect_set("item").alias("items"))
             .select("window", F.size("window").alias("length"),
-                    F.xxhash64("window").alias("hash"), "items"))
+                    F.xxhash64(word_hashes("window")).alias("hash"), "items"))
 
 
-def window_hashes(all_words: str, length: int) -> Column:
-    """Start, length and hash of every window of ``length`` words."""
-    starts = F.sequence(F.lit(1), F.size(all_words) - (length - 1))
+def word_hashes(all_words: str | Column) -> Column:
+    return F.transform(all_words, lambda word: F.xxhash64(word))
+
+
+def window_hashes(hashes: str, length: int) -> Column:
+    """Start, length and hash of every window of ``length`` words, from the hashes of the words.
+
+    The hash of several values is that of an array of them, which would have to be cut out first.
+    """
+    starts = F.sequence(F.lit(1), F.size(hashes) - (length - 1))
     hashed = F.transform(starts, lambda i: F.struct(
         i.alias("start"), F.lit(length).alias("length"),
-        F.xxhash64(window(all_words, i, length)).alias("hash")))
-    return F.when(F.size(all_words) >= length, hashed).otherwise(
+        F.xxhash64(*(F.get(F.col(hashes), i + (k - 1)) for k in range(length))).alias("hash")))
+    return F.when(F.size(hashes) >= length, hashed).otherwise(
         F.array().cast("array<struct<start:int,length:int,hash:bigint>>"))
 
 
@@ -77,8 +84,8 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, n: int = 10, doc_id:
     if index.count() <= BROADCAST_WINDOWS:
         found = F.broadcast(found)
     scanned = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                          words(text).alias("words"))
-    hashes = F.concat(*(window_hashes("words", length) for length in lengths or [n]))
+                          words(text).alias("words")).withColumn("hashes", word_hashes("words"))
+    hashes = F.concat(*(window_hashes("hashes", length) for length in lengths or [n]))
     hits = (scanned.select("doc_id", "text_hash", "words", F.inline(hashes))
             .join(found, "hash")
             .where((F.col("of") == F.col("length"))
