@@ -51,22 +51,30 @@ def benchmark_windows(items: DataFrame, n: int, item_id: str = "item_id",
                     .alias("window"))
             .groupBy("window").agg(F.collect_set("item").alias("items"))
             .select("window", F.size("window").alias("length"),
-                    F.xxhash64(word_hashes("window")).alias("hash"), "items"))
+                    F.xxhash64(F.filter(word_hashes("window"), lambda _, k: k % 2 == 0))
+                    .alias("hash"), "items"))
 
 
 def word_hashes(all_words: str | Column) -> Column:
     return F.transform(all_words, lambda word: F.xxhash64(word))
 
 
+def word_count(text: str | Column) -> Column:
+    """Number of words, without cutting them out."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")),
+                      F.lit(0)).cast("long")
+
+
 def window_hashes(hashes: str, length: int) -> Column:
     """Start, length and hash of every window of ``length`` words, from the hashes of the words.
 
-    The hash of several values is that of an array of them, which would have to be cut out first.
+    Every second word is enough to look a window up, as its words are compared afterwards. The hash
+    of several values is that of an array of them, which would have to be cut out first.
     """
     starts = F.sequence(F.lit(1), F.size(hashes) - (length - 1))
     hashed = F.transform(starts, lambda i: F.struct(
         i.alias("start"), F.lit(length).alias("length"),
-        F.xxhash64(*(F.get(F.col(hashes), i + (k - 1)) for k in range(length))).alias("hash")))
+        F.xxhash64(*(F.get(F.col(hashes), i + (k - 1)) for k in range(0, length, 2))).alias("hash")))
     return F.when(F.size(hashes) >= length, hashed).otherwise(
         F.array().cast("array<struct<start:int,length:int,hash:bigint>>"))
 

@@ -45,7 +45,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "text_hash", decontamination.covered_words("spans").alias("n_hit"),
         F.array_sort(F.transform("items", lambda i: i.cast("string"))).alias("items"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                       F.size(decontamination.words("text")).cast("long").alias("n_words"))
+                       decontamination.word_count("text").alias("n_words"))
     return rows.alias("doc").join(
         counted.alias("hit"), F.col("doc.doc_id").eqNullSafe(F.col("hit.doc_id"))
         & (F.col("doc.text_hash") == F.col("hit.text_hash")), "left").select(

@@ -24,9 +24,9 @@ from bramble.llm.tables import stored
 
 #: Bytes of a gram.
 GRAM = 128
-#: Different surroundings of one gram that are sorted together. More of them are compared by
+#: Different surroundings of one gram (under 50 MB) that are sorted together. More of them are compared by
 #: counting the hashes of their passages, which splits any group over all tasks.
-GROUP = 16_384
+GROUP = 2 ** 16
 #: Bytes of a text that are looked at together.
 PIECE = 2 ** 17
 REPORT = (StructType().add("n_bytes", LongType()).add("n_removed", LongType())

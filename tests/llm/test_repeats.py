@@ -41,7 +41,7 @@ def passages(seed):
     return texts
 
 
-@pytest.mark.parametrize("group", [16_384, 2])
+@pytest.mark.parametrize("group", [2 ** 16, 2])
 def test_removed_bytes_match_a_count_of_all_strings(spark, monkeypatch, group):
     monkeypatch.setattr(repeats, "GROUP", group)
     texts = passages(5)
