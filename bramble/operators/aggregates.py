@@ -113,7 +113,7 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
 
     Exact ``percentile`` keeps one counter per distinct value of the group, so memory follows
     the number of distinct values (ages), not rows. A second pass finds the whiskers against
-    the per-group fences, joined back by broadcast (one row per group).
+    the per-group fences, joined back (one row per group).
     """
     base = df.where(F.col(value).isNotNull()).select(label_missing(key).alias(key),
                                                       F.col(value).cast("double").alias("_v"))
@@ -125,7 +125,7 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
         .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     fences = q.select(key, "_lo", "_hi")
-    w = base.join(F.broadcast(fences), key).groupBy(key).agg(
+    w = base.join(fences, key).groupBy(key).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
         F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("outliers"))

@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping, Sequence
 
@@ -20,6 +21,8 @@ from bramble.session import durable, scratch_path
 from bramble.sources.files import write_parquet
 from bramble.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
@@ -130,14 +133,16 @@ def run_finished_sets_to_records(spark: SparkSession, tables_dir: str, lake_dir:
         cand = cand.join(spark.read.parquet(ledger_dir).select("session_id", "set_id"),
                          ["session_id", "set_id"], "left_anti")
     cand = durable(cand)
-    bad = cand.where(~F.col("ok")).select("session_id", "set_id", "user_id", "exercise", "weight", "reps")
-    bad.write.mode("append").parquet(quarantine_dir)
 
-    # One scalar: the largest id already in the table.
-    base = spark.read.parquet(records_dir).agg(F.coalesce(F.max("r_logId"), F.lit(0))).first()[0]
+    # One scalar: the largest id given out so far.
+    given = spark.read.parquet(records_dir).select("r_logId")
+    if has_ledger:
+        given = given.unionAll(spark.read.parquet(ledger_dir).select("r_logId"))
+    base = given.agg(F.coalesce(F.max("r_logId"), F.lit(0))).first()[0]
     good = positions(cand.where(F.col("ok")),
                      [F.col("session_id"), F.col("exercise"), F.col("set_number"), F.col("set_id")], "_k")
-    new = durable(good.select(
+    judged = good.unionByName(cand.where(~F.col("ok")).withColumn("_k", F.lit(None).cast("bigint")),
+                              allowMissingColumns=True).select(
         (F.lit(base) + F.col("_k")).cast("bigint").alias("r_logId"),
         F.col("user_id").cast("bigint").alias("r_userId"),
         F.col("e_exerciseId").cast("int").alias("r_exerciseId"),
@@ -145,11 +150,24 @@ def run_finished_sets_to_records(spark: SparkSession, tables_dir: str, lake_dir:
         F.col("set_number").cast("int").alias("r_setNumber"),
         F.col("_weight").cast("decimal(5,2)").alias("r_weight"),
         F.col("_reps").cast("int").alias("r_reps"),
-        "session_id", "set_id"))
+        "session_id", "set_id", "exercise", "weight", "reps")
+    judged.write.mode("append").parquet(ledger_dir)
+
+    # The ledger is written first. Whatever it has and the two tables lack is appended, also
+    # what a run left behind that stopped in between.
+    ledger = spark.read.parquet(ledger_dir)
     records_cols = ["r_logId", "r_userId", "r_exerciseId", "r_logDate", "r_setNumber", "r_weight", "r_reps"]
-    new.select(*records_cols).write.mode("append").parquet(records_dir)
-    new.select("session_id", "set_id", "r_logId").write.mode("append").parquet(ledger_dir)
-    return new.select(*records_cols)
+    new = durable(ledger.where("r_logId is not null").select(*records_cols).join(
+        spark.read.parquet(records_dir).select("r_logId"), "r_logId", "left_anti"))
+    new.write.mode("append").parquet(records_dir)
+    bad = ledger.where("r_logId is null").select("session_id", "set_id", F.col("r_userId").alias("user_id"),
+                                                 "exercise", "weight", "reps")
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(quarantine_dir)):
+        bad = bad.join(spark.read.parquet(quarantine_dir).select("session_id", "set_id"),
+                       ["session_id", "set_id"], "left_anti")
+    durable(bad).write.mode("append").parquet(quarantine_dir)
+    LOG.info("appended %d records", new.count())
+    return new
 
 
 def finished_sets_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
