@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,8 @@ HIDDEN, DIMENSIONS = 8, 8
 WORD_ROWS, TRIGRAM_ROWS = 2 ** 15, 2 ** 12
 #: The most labelled documents of each class to learn from, and the longest, in characters.
 LEARN_DOCUMENTS, LEARN_CHARS = 1500, 4000
-EPOCHS = 3
+#: Passes over them, or more if that makes fewer steps than this.
+EPOCHS, STEPS, BATCH = 3, 200, 64
 #: Words whose vectors one task remembers.
 REMEMBERED = 200_000
 WORD = re.compile(r"[^\W_]+")
@@ -158,9 +160,13 @@ def fit_texts(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: i
     split = [WORD.findall(t.lower()) for t in texts]
     names = ["", *sorted({w for words in split for w in words})]
     known = {w: i for i, w in enumerate(names)}
+    # a word of one or two texts would only mark these texts, so it is known by its trigrams alone
+    texts_with = Counter(w for words in split for w in set(words))
+    common = np.array([texts_with[w] > 2 for w in names])
     ids = [np.array([known[w] for w in words] + [0]) for words in split]
-    for _ in range(EPOCHS):
-        for batch in np.array_split(rng.permutation(len(texts)), -(-len(texts) // 64)):
+    batches = -(-len(texts) // BATCH)
+    for _ in range(max(EPOCHS, -(-STEPS // batches))):
+        for batch in np.array_split(rng.permutation(len(texts)), batches):
             places = [ids[i][windows(len(ids[i]) - 1)] for i in batch]
             owner = np.repeat(np.arange(len(batch)), [len(p) for p in places])
             used, at = np.unique(np.concatenate(places).T, return_inverse=True)
@@ -176,7 +182,7 @@ def fit_texts(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: i
 
             grads, d = gradients(model, vectors, at, used[at] > 0, wanted)
             grads["words"], grads["trigrams"] = (np.zeros_like(model[k]) for k in ("words", "trigrams"))
-            np.add.at(grads["words"], rows, d[:, :DIMENSIONS])
+            np.add.at(grads["words"], rows[common[used]], d[common[used], :DIMENSIONS])
             np.add.at(grads["trigrams"], trigrams,
                       np.repeat(d[:, DIMENSIONS:] / sizes[:, None], sizes, axis=0))
             adam.step(grads)

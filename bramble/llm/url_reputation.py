@@ -59,8 +59,9 @@ def matching_rule(rules: Sequence[Rule], host: str, path: str) -> Column:
 def shrink(counts: DataFrame, group: str) -> DataFrame:
     """Posterior of each row's share of bad pages around the share ``prior`` of its parent.
 
-    ``counts`` has n, bad, prior and parent. The strength of the prior is estimated by moments from
-    how much the shares differ inside their parents. Adds share and strength (of the posterior).
+    ``counts`` has n, bad, prior, parent and known, the strength of the parent's own share. The
+    strength of the prior is estimated by moments from how much the shares differ inside their
+    parents, and is never more than what is known of the parent. Adds share and strength (of the posterior).
     """
     spread = counts.groupBy("parent").agg(
         F.sum(F.expr("n * pow(bad / n - prior, 2)")).alias("seen"),
@@ -72,7 +73,7 @@ def shrink(counts: DataFrame, group: str) -> DataFrame:
     between = F.expr("if(weight > 0, greatest((seen - chance) / weight, 0), 0)")
     strength = spread.select(F.greatest(F.lit(1.0), F.least(F.lit(1000.0), F.when(
         between > 0, F.col("variance") / between - 1).otherwise(1000.0))).alias("m"))
-    return counts.join(F.broadcast(strength)).select(
+    return counts.join(F.broadcast(strength)).withColumn("m", F.least("m", "known")).select(
         F.col("name").alias(group), F.expr("(bad + m * prior) / (n + m)").alias("share"),
         (F.col("n") + F.col("m")).alias("strength"))
 
@@ -87,14 +88,17 @@ def host_reputation(outcomes: DataFrame, deviations: float) -> DataFrame:
                    .withColumns({"domain": registered_domain("host"), "suffix": suffix("host")}),
                    "judged-hosts")
     level = lambda *by: hosts.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    overall = level().select(((F.col("bad") + 1) / (F.col("n") + 2)).alias("prior"))
+    overall = level().select(((F.col("bad") + 1) / (F.col("n") + 2)).alias("prior"),
+                              (F.col("n") + 2.0).alias("known"))
     suffixes = shrink(level("suffix").join(F.broadcast(overall)).select(
-        F.col("suffix").alias("name"), "n", "bad", "prior", F.lit("").alias("parent")), "suffix")
+        F.col("suffix").alias("name"), "n", "bad", "prior", "known", F.lit("").alias("parent")), "suffix")
     domains = shrink(level("domain", "suffix").join(suffixes, "suffix").select(
         F.col("domain").alias("name"), "n", "bad", F.col("share").alias("prior"),
+        F.col("strength").alias("known"),
         F.col("suffix").alias("parent")), "domain")
     posterior = shrink(hosts.join(domains, "domain").select(
         F.col("host").alias("name"), "n", "bad", F.col("share").alias("prior"),
+        F.col("strength").alias("known"),
         F.col("domain").alias("parent")), "host")
     deviation = F.expr("sqrt(share * (1 - share) / (strength + 1))")
     return posterior.select("host", "share", (F.col("share") - deviations * deviation).alias("lowest"))
