@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bramble.operators.ordering import positions
 from bramble.operators.quantiles import exact_quantiles
+from bramble.session import durable
 
 # Title groups: title -> group; every other title (or none) is 'Other'.
 TITLE_GROUPS = {"Mr": "Mr", "Mrs": "Mrs", "Mme": "Mrs", "Miss": "Miss", "Mlle": "Miss", "Ms": "Miss"}
@@ -165,7 +166,7 @@ def prepare_features(passengers: DataFrame, test_fraction: float = 0.25, seed: i
     p = distinct_by_key(passengers, "PassengerId")
     split = stratified_split(p.select("PassengerId", "Survived"), "Survived", "PassengerId", test_fraction, seed) \
         .select("PassengerId", "split")
-    enc = encode_passengers(p, mode_value(p, "Embarked")).join(split, "PassengerId")
+    enc = durable(encode_passengers(p, mode_value(p, "Embarked")).join(split, "PassengerId"))
     train = enc.where(F.col("split") == "train")
     med = median_value(train, "Age")
     if med is not None:
