@@ -7,6 +7,7 @@ numbering. Distance work uses the cube-cell radius join in ``operators.geo``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bramble.functions.geo import KM_PER_MILE, haversine_km, radius_km, to_unit
+from bramble.functions.geo import EARTH_RADIUS_KM, KM_PER_MILE, haversine_km, radius_km, to_unit
+from bramble.functions.text import squeeze_ws
 from bramble.operators import geo as G
 from bramble.operators.filters import deleted_filter, name_filter, range_filter, type_filter
 from bramble.operators.ordering import paginate, positions, small_positions, top_k
+from bramble.session import durable
 from bramble.sources.pages import flatten_json_pages
 from bramble.sources.tables import read_table
 
@@ -62,8 +65,11 @@ def search_places(spark: SparkSession, tables_dir: str, types: Sequence[str] = t
                   max_population: int | None = None,
                   include_countries: Sequence[str] | None = ("US", "Canada"),
                   exclude_countries: Sequence[str] | None = ("Mexico",),
-                  deleted: str = "NONE", as_of: datetime | None = None) -> DataFrame:
-    """Places passing every search rule (unnumbered). Country terms resolve first, to codes."""
+                  deleted: str = "NONE", as_of: datetime | None = None,
+                  location: tuple[float, float] | None = None, radius: float = 100.0,
+                  unit: str = "KM") -> DataFrame:
+    """Places passing every search rule (unnumbered). Country terms resolve first, to codes.
+    With a ``location`` (latitude, longitude), only places within the radius of it pass."""
     countries = _t(spark, tables_dir, "countries")
     inc = G.resolve_country_ids(spark, countries, list(include_countries or []))
     exc = G.resolve_country_ids(spark, countries, list(exclude_countries or []))
@@ -71,16 +77,29 @@ def search_places(spark: SparkSession, tables_dir: str, types: Sequence[str] = t
             & range_filter("population", min_population, max_population)
             & G.country_filter(include_countries, exclude_countries, inc, exc)
             & deleted_filter(deleted, as_of))
+    if location is not None:
+        cond = cond & _within(*location, radius_km(radius, unit))
     return _t(spark, tables_dir, "places").where(cond).select(*PLACE_COLUMNS)
 
 
+def _within(latitude: float, longitude: float, km: float):
+    """Inside a circle. The band of latitudes around it reaches the Parquet scan."""
+    band = math.degrees(km / EARTH_RADIUS_KM) + 1e-6
+    return F.col("latitude").between(latitude - band, latitude + band) & (
+        haversine_km(F.lit(latitude), F.lit(longitude), F.col("latitude"), F.col("longitude")) <= km)
+
+
 def _numbered(df: DataFrame, order) -> DataFrame:
     return positions(df, order).select("position", *PLACE_COLUMNS)
 
 
-def find_places(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    """Search results numbered by population (largest first, NULL last), then id."""
-    return _numbered(search_places(spark, tables_dir, **params), by_population())
+def find_places(spark: SparkSession, tables_dir: str, sort: Sequence[str] = ("-population",),
+                columns: Sequence[str] = tuple(PLACE_COLUMNS), **params) -> DataFrame:
+    """Search results numbered in the order of the ``sort`` columns (a leading '-' puts the largest
+    first; NULL comes last), then by id. By default the largest population is first."""
+    order = [F.col(c[1:]).desc_nulls_last() if c.startswith("-") else F.col(c).asc_nulls_last() for c in sort]
+    found = positions(search_places(spark, tables_dir, **params), [*order, F.col("id").asc()])
+    return found.select("position", *columns)
 
 
 def find_cities(spark: SparkSession, tables_dir: str, include_districts: bool = False, **params) -> DataFrame:
@@ -201,42 +220,76 @@ def places_within_radius(spark: SparkSession, tables_dir: str, radius: float = 5
     return pairs.select("origin_id", "place_id", to_unit(F.col("distance_km"), unit).alias("distance"))
 
 
-def find_places_near(spark: SparkSession, tables_dir: str, radius_km_: float = 100.0, k: int = 10,
-                     min_population: int = 50000) -> DataFrame:
-    """For each large live city, the k nearest passing cities within the radius."""
-    places = _t(spark, tables_dir, "places")
-    anchors = _large_cities(places).select(F.col("id").alias("anchor_id"), F.col("latitude").alias("o_lat"),
-                                           F.col("longitude").alias("o_lon"))
-    cond = type_filter(["CITY"]) & range_filter("population", min_population, None) & deleted_filter("NONE")
-    cands = places.where(cond).select(F.col("id").alias("place_id"), "name", "population",
-                                      F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon"))
-    pairs = G.radius_pairs(anchors, cands, radius_km_).where(F.col("anchor_id") != F.col("place_id"))
+def resolve_place(spark: SparkSession, tables_dir: str, place_id: int | None = None,
+                  address: str | None = None, name: str | None = None) -> DataFrame:
+    """The one live place meant by an id, else by an address (the nearest place to it), else by an
+    exact name (the one with the most people, then the lowest id). No row if there is none."""
+    places = G.live(_t(spark, tables_dir, "places"))
+    if place_id is not None:
+        found = places.where(F.col("id") == place_id)
+    elif address is not None:
+        same = F.lower(squeeze_ws(F.col("address"))) == F.lower(squeeze_ws(F.lit(address)))
+        found = places.join(_nearest_places(G.geocode(_t(spark, tables_dir, "address_book").where(same)), places)
+                            .select(F.col("place_id").alias("id")), "id", "left_semi")
+    elif name is not None:
+        found = places.where(F.col("name") == name)
+    else:
+        raise ValueError("name a place by id, address or name")
+    return found.select(*PLACE_COLUMNS).orderBy(*by_population()).limit(1)
+
+
+def find_places_near(spark: SparkSession, tables_dir: str, radius: float = 100.0, unit: str = "KM", k: int = 10,
+                     anchor: dict | None = None, **filters) -> DataFrame:
+    """The k nearest places within the radius of an anchor, and how many there are in all.
+
+    ``anchor`` names a place as in ``resolve_place``; without it every large live city is one.
+    ``filters`` are those of ``search_places``; by default cities of at least 50,000 people pass.
+    """
+    filters = {"types": ["CITY"], "prefix": None, "min_population": 50000, "include_countries": None,
+               "exclude_countries": None, **filters}
+    anchors = resolve_place(spark, tables_dir, **anchor) if anchor else _large_cities(_t(spark, tables_dir, "places"))
+    anchors = anchors.select(F.col("id").alias("anchor_id"), F.col("latitude").alias("o_lat"),
+                             F.col("longitude").alias("o_lon"))
+    cands = search_places(spark, tables_dir, **filters).select(
+        F.col("id").alias("place_id"), "name", "population", F.col("latitude").alias("t_lat"),
+        F.col("longitude").alias("t_lon"))
+    pairs = durable(G.radius_pairs(anchors, cands, radius_km(radius, unit)).where(F.col("anchor_id") != F.col("place_id")))
     totals = pairs.groupBy("anchor_id").agg(F.count(F.lit(1)).alias("total_count"))
     top = G.top_k_per_group(pairs, "anchor_id", [F.col("distance_km").asc(), F.col("place_id").asc()], k)
     return top.join(totals, "anchor_id").select(
         "anchor_id", F.col("position").cast("int"), "place_id", "name", "population", "distance_km", "total_count")
 
 
+def _nearest_places(addresses: DataFrame, places: DataFrame) -> DataFrame:
+    """The nearest place of every address that has coordinates."""
+    located = addresses.where(F.col("latitude").isNotNull()).select(
+        "address", F.col("latitude").alias("o_lat"), F.col("longitude").alias("o_lon"))
+    return G.nearest(located, places.select(F.col("id").alias("place_id"), F.col("latitude").alias("t_lat"),
+                                            F.col("longitude").alias("t_lon")), "address", "place_id")
+
+
 def resolve_places(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Each geocoded address anchored to its nearest live place (optionally of one name)."""
-    req = geocode_addresses(spark, tables_dir).where(F.col("latitude").isNotNull()) \
-        .select("address", F.col("latitude").alias("o_lat"), F.col("longitude").alias("o_lon"))
+    addresses = geocode_addresses(spark, tables_dir)
     cands = G.live(_t(spark, tables_dir, "places"))
     if name is not None:
         cands = cands.where(F.col("name") == name)
-    cands = cands.select(F.col("id").alias("place_id"), F.col("latitude").alias("t_lat"),
-                         F.col("longitude").alias("t_lon"))
-    best = G.nearest(req, cands, "address", "place_id")
+    best = _nearest_places(addresses, cands)
     names = _t(spark, tables_dir, "places").select(F.col("id").alias("place_id"), "name")
-    out = req.select("address").join(best, "address", "left").join(names, "place_id", "left")
-    return out.select("address", "place_id", "name", "distance_km")
+    out = addresses.where(F.col("latitude").isNotNull()).select("address").join(best, "address", "left")
+    return out.join(names, "place_id", "left").select("address", "place_id", "name", "distance_km")
 
 
-def place_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distance between each island and the place with the next id; NULL if an end is missing."""
+def place_distances(spark: SparkSession, tables_dir: str, ends: tuple[dict, dict] | None = None) -> DataFrame:
+    """Distance between two places named as in ``resolve_place``; without ``ends``, between each
+    island and the place with the next id. NULL if the second place is missing."""
     places = _t(spark, tables_dir, "places")
     pairs = places.where(F.col("type") == "ISLAND").select(F.col("id").alias("from_id"),
                                                            (F.col("id") + 1).alias("to_id"))
+    if ends:
+        start, end = (resolve_place(spark, tables_dir, **e).select(F.lit(1).alias("_one"), F.col("id").alias(c))
+                      for e, c in zip(ends, ("from_id", "to_id")))
+        pairs = start.join(end, "_one", "left").drop("_one")
     a = places.select(F.col("id").alias("from_id"), F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"))
     b = places.select(F.col("id").alias("to_id"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"))
     j = pairs.join(a, "from_id", "left").join(b, "to_id", "left")

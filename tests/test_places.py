@@ -1,6 +1,9 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from bramble.functions.geo import EARTH_RADIUS_KM, KM_PER_MILE
 from bramble.operators import geo as G
 from bramble.plans import places as P
 from bramble.plans import places_sql as Q
@@ -77,3 +80,52 @@ def test_pages_cover_result(spark, sf0001):
                                                      min_population=None, include_countries=None,
                                                      exclude_countries=None).collect()]
     assert sorted(ids) == sorted(r["id"] for r in full.collect())
+
+
+NO_FILTERS = {"prefix": None, "min_population": None, "include_countries": None, "exclude_countries": None}
+
+
+def _live_places(spark, folder):
+    p = spark.read.parquet(f"{folder}/places.parquet").where("deleted_at is null").toPandas()
+    return p
+
+
+def _km(a, b):
+    """Great-circle distance of two rows by the haversine formula."""
+    la, lo, lb, lp = (math.radians(v) for v in (a.latitude, a.longitude, b.latitude, b.longitude))
+    h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((lp - lo) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(h, 1)))
+
+
+def test_search_around_a_location_with_sort_and_columns(spark, sf0001):
+    places = _live_places(spark, sf0001)
+    centre = places[places["latitude"].notna()].iloc[0]
+    got = P.find_places(spark, sf0001, location=(centre.latitude, centre.longitude), radius=500, unit="MI",
+                        sort=["-name"], columns=["id", "name"], **NO_FILTERS)
+    assert got.columns == ["position", "id", "name"]
+    rows = got.orderBy("position").collect()
+    near = [r for r in places.itertuples() if _km(centre, r) <= 500 * KM_PER_MILE]
+    assert len(near) > 1 and {r["id"] for r in rows} == {r.id for r in near}
+    assert [r["name"] for r in rows] == sorted((r.name for r in near), reverse=True)
+
+
+def test_anchor_by_id_name_and_address(spark, sf0001):
+    places = _live_places(spark, sf0001)
+    one = places[places["latitude"].notna()].iloc[0]
+    rows = P.find_places_near(spark, sf0001, radius=1000, k=3, anchor={"place_id": int(one.id)},
+                              **{**NO_FILTERS, "types": P.ALL_TYPES}).orderBy("position").collect()
+    far = sorted((_km(one, r), r.id) for r in places.itertuples() if r.id != one.id)
+    assert [r["place_id"] for r in rows] == [i for _, i in far[:3]]
+    assert {r["total_count"] for r in rows} == {sum(d <= 1000 for d, _ in far)}
+    same = places[places["name"] == one["name"]].sort_values(["population", "id"], ascending=[False, True])
+    assert P.resolve_place(spark, sf0001, name=one["name"]).first()["id"] == same.iloc[0].id
+    known = P.resolve_places(spark, sf0001).where("place_id is not null").first()
+    assert P.resolve_place(spark, sf0001, address=f" {known['address'].upper()} ").first()["id"] == known["place_id"]
+    assert P.resolve_place(spark, sf0001, name="no such place").first() is None
+
+
+def test_distance_between_named_places(spark, sf0001):
+    places = _live_places(spark, sf0001)
+    a, b = places[places["latitude"].notna()].iloc[0], places[places["latitude"].notna()].iloc[1]
+    row = P.place_distances(spark, sf0001, ({"place_id": int(a.id)}, {"place_id": int(b.id)})).first()
+    assert (row["from_id"], row["to_id"]) == (a.id, b.id) and row["distance_km"] == pytest.approx(_km(a, b))
