@@ -11,11 +11,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact elapsed seconds (fractional) between two timestamps."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
-
-
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Floor of the elapsed seconds, as BIGINT."""
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000)).cast("bigint")

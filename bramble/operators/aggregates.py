@@ -153,18 +153,4 @@ def facet_values(df: DataFrame, facets: Sequence[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull()).distinct()
 
 
-def group_to_list(df: DataFrame, key: str, item: str, order: str, list_col: str,
-                  size_col: str | None = None) -> DataFrame:
-    """Key to the list of its items sorted by ``order``.
-
-    The list of one key is held by one task; use it for bounded groups (menu entries).
-    """
-    agg = df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"),
-                                                                 F.col(item).alias("i")))).alias("_l"))
-    out = agg.select(key, F.transform("_l", lambda s: s["i"]).alias(list_col))
-    if size_col:
-        out = out.withColumn(size_col, F.size(list_col).cast("int"))
-    return out
-
-
 MISSING = MISSING_LABEL

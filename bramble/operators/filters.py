@@ -4,7 +4,7 @@ into the Parquet scan (or a JDBC query) and prunes columns."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,15 @@ def select_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Seque
     return out
 
 
+# A finite decimal number, with or without an exponent.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def drop_invalid_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows whose value in any of ``cols`` is NULL or not numeric."""
+    """Drop rows whose value in any of ``cols`` is NULL or no finite number."""
     cond = F.lit(True)
     for c in cols:
-        cond = cond & F.col(c).cast("string").try_cast("double").isNotNull()
+        cond = cond & F.coalesce(F.col(c).cast("string").rlike(NUMBER_PATTERN), F.lit(False))
     return df.where(cond)
 
 
@@ -100,7 +104,8 @@ DELETED_WINDOWS = {"SINCE_YESTERDAY": 1, "SINCE_LAST_WEEK": 7}
 
 
 def deleted_filter(mode: str = "NONE", as_of: datetime | None = None, col: str = "deleted_at") -> Column:
-    """Live rows, plus deleted ones by ``mode``: NONE, ALL, SINCE_YESTERDAY, SINCE_LAST_WEEK."""
+    """Live rows, plus deleted ones by ``mode``: NONE, ALL, SINCE_YESTERDAY, SINCE_LAST_WEEK.
+    An ``as_of`` without a time zone is in UTC."""
     mode = mode.upper()
     if mode == "ALL":
         return F.lit(True)
@@ -111,5 +116,7 @@ def deleted_filter(mode: str = "NONE", as_of: datetime | None = None, col: str =
         raise ValueError(f"unknown deleted mode {mode!r}")
     if as_of is None:
         raise ValueError("as_of is required for a deletion window")
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=timezone.utc)
     since = as_of - timedelta(days=DELETED_WINDOWS[mode])
     return live | (F.col(col) >= F.lit(since))

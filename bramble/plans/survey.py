@@ -7,21 +7,23 @@ aggregation over the cleaned rows, so a panel costs one scan and one small shuff
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bramble.functions.text import blank_to_null
 from bramble.operators import aggregates as agg
 from bramble.operators.cleaning import (AGE_LABELS, CLEAN_COLUMNS, RAW_SURVEY_COLUMNS,
                                         clean_survey, country_region, flag_region,
                                         normalize_gender, prepare_survey, read_survey_raw)
-from bramble.operators.filters import facet_filter, linked_filter
+from bramble.operators.filters import (drop_invalid_rows, facet_filter, linked_filter, rename_columns,
+                                       select_columns)
 from bramble.operators.ordering import (priority_order, range_label_key, small_positions,
                                         top_k)
 from bramble.operators.profile import missing_rates, profile_schema, top_values
 from bramble.session import scratch_path
-from bramble.sources.files import all_text_schema, read_csv_folder, write_csv, write_parquet
+from bramble.sources.files import all_text_schema, read_csv, read_csv_folder, write_csv, write_parquet
 from bramble.sources.tables import read_table
 
 # Display order of Yes/No style answers, then of work-interference answers.
@@ -51,6 +53,19 @@ def survey_folder_ingest(spark: SparkSession, folder: str, file_col: str = "sour
     return read_survey_raw(df, keep=[file_col])
 
 
+def survey_export(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+                  renamed: Mapping[str, str] | None = None, numeric: Sequence[str] = (),
+                  multiline: bool = True) -> DataFrame:
+    """One CSV export as text, stripped, with blank and missing-value tokens as NULL.
+
+    Rows without a number in one of the ``numeric`` columns are dropped; then the wanted
+    ``columns`` are kept and ``renamed``. A file with other columns than an export has fails.
+    """
+    raw = read_survey_raw(read_csv(spark, path, all_text_schema(RAW_SURVEY_COLUMNS), multiline))
+    rows = drop_invalid_rows(raw.select(*[blank_to_null(c).alias(c) for c in raw.columns]), numeric)
+    return rename_columns(select_columns(rows, columns), renamed or {})
+
+
 def survey_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_survey(survey_raw(spark, tables_dir))
 
