@@ -165,11 +165,12 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int, text: str = "text",
                           doc_id: str = "doc_id") -> DataFrame:
-    """The near-duplicate group of every document: doc_id, text_hash, fingerprint, component_id.
+    """The near-duplicate group of every document: doc_id, text_hash, fingerprint, root, component_id.
 
-    ``component_id`` is the smallest doc_id that can be reached over fingerprints which differ in
-    at most ``distance`` bits (NULL only if no document of the group has an id). Repeated rows
-    stay; empty texts have equal fingerprints and form a group like any other.
+    A group is all that can be reached over fingerprints which differ in at most ``distance`` bits.
+    ``root`` is one of its fingerprints and tells it from all other groups; ``component_id`` is its
+    smallest doc_id (NULL only if no document of the group has an id). Repeated rows stay; empty
+    texts have equal fingerprints and form a group like any other.
     """
     docs = stored(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                               fingerprint_column(text, shingle).alias("fingerprint")),
@@ -180,23 +181,24 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int, text: st
     grouped = (prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                .withColumn("root", F.coalesce("root", "fingerprint")))
     groups = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = stored(grouped.join(groups, "root").select("fingerprint", "component_id"), "groups")
-    return docs.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint",
+    named = stored(grouped.join(groups, "root").select("fingerprint", "root", "component_id"),
+                   "groups")
+    return docs.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root",
                                                   "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """One document of each near-duplicate group, with all its columns: the smallest doc_id.
 
-    Among rows that repeat the doc_id any of equal rows stays, else the one with the smallest hash
-    of its text. In a group without ids the smallest hash decides as well.
+    Among rows of the group that share this doc_id, or if none has an id, the one with the smallest
+    hash of its text stays, and any one of equal rows. Ids need not be unique or present: documents
+    of different groups never replace each other.
     """
     groups = near_duplicate_groups(docs, shingle, distance)
-    rows = groups.groupBy("component_id", "doc_id", "text_hash", F.when(
-        F.col("component_id").isNull(), F.col("fingerprint")).alias("nameless")).count()
-    kept = stored(rows.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .groupBy("doc_id").agg(F.min(F.struct("text_hash", "count")).alias("row"))
-                  .select("doc_id", "row.*"), "kept")
+    rows = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy("root", "doc_id", "text_hash").count())
+    kept = stored(rows.groupBy("root").agg(F.min(F.struct("text_hash", "doc_id", "count"))
+                                           .alias("row")).select("row.*"), "kept")
     same = (F.col("doc.doc_id").eqNullSafe(F.col("kept.doc_id"))
             & (F.xxhash64("doc.text") == F.col("kept.text_hash")))
     chosen = lambda which: docs.alias("doc").join(kept.where(which).alias("kept"), same,
@@ -205,4 +207,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFr
     repeated = kept.where("count > 1")
     if repeated.isEmpty():
         return once
-    return once.unionAll(chosen("count > 1").dropDuplicates(["doc_id"]))
+    return once.unionAll(chosen("count > 1").dropDuplicates(["doc_id", "text"]))

@@ -80,6 +80,17 @@ def test_one_document_of_each_group_stays(spark):
         {r.component_id for r in groups if r.component_id is not None})
 
 
+def test_unrelated_documents_with_missing_or_equal_ids_stay(spark):
+    import random
+    rng = random.Random(5)
+    text = [documents.sentence(rng, 40) for _ in range(9)]
+    rows = [(None, t) for t in text[:4]] + [(None, text[0])] + [(1, t) for t in text[4:7]]
+    rows += [(2, text[4]), (3, text[7]), (None, text[7]), (3, text[8]), (3, text[8])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4)
+    want = [(None, t) for t in text[:4]] + [(1, t) for t in text[4:7]] + [(3, t) for t in text[7:]]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
+
+
 def test_empty_table(spark):
     docs = documents.table(spark).limit(0)
     assert simhash.near_duplicate_groups(docs, 4, 4).count() == 0
