@@ -30,11 +30,15 @@ BLOCKS = PARTS | frozenset("""
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark a menu, notice, advert or reader comments.
-SURROUNDING = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|commentlist|"
+SURROUNDING_WORDS = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|commentlist|"
     r"complementary|consent|contentinfo|cookies?|disclaimer|footer|gdpr|header|masthead|menu|modal|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|sidebar|"
-    r"social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])")
+SURROUNDING = re.compile(r"(?:^|[\s_-])" + SURROUNDING_WORDS, re.IGNORECASE)
+#: A name that starts with such a word, unlike with-sidebar, which can name what stands beside it.
+PLAINLY_SURROUNDING = re.compile(r"(?:^|\s)" + SURROUNDING_WORDS, re.IGNORECASE)
+READERS = re.compile(r"(?:^|\s)(?:comments?|commentlist|replies)(?:$|[\s_-])", re.IGNORECASE)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -43,8 +47,9 @@ class Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # of each part: its parent, whether it surrounds the article for sure or by its name
-        self.parents, self.outside, self.named = [0], [False], [False]
+        # of each part: its parent, whether it surrounds the article for sure, and its name if that
+        # speaks of surroundings
+        self.parents, self.outside, self.named = [0], [False], [""]
         self.heading, self.article = [False], [False]
         self.open = [("", 0)]
         self.texts: list[str] = []
@@ -69,8 +74,8 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         given = dict(attrs)
-        named = bool(tag not in ("html", "body") and SURROUNDING.search(
-            " ".join(given.get(k) or "" for k in ("class", "id", "role"))))
+        name = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
+        named = name if tag not in ("html", "body") and SURROUNDING.search(name) else ""
         out = (tag in OUTSIDE or "hidden" in given or given.get("aria-hidden") == "true"
                or bool(HIDDEN.search(given.get("style") or "")))
         part = self.open[-1][1]
@@ -124,6 +129,56 @@ def threshold(values: np.ndarray) -> float:
     return border
 
 
+def dense_lines(page: Lines, lines: list[int]) -> list[int]:
+    """Those of the lines that have much text for few tags."""
+    ratio = smooth(np.array([len(page.texts[i]) / max(page.tags[i], 1) for i in lines]))
+    return [i for i, high in zip(lines, ratio >= threshold(ratio)) if high]
+
+
+def with_inner(parents: list[int], values: list[int]) -> list[int]:
+    """The sum over each part and all parts in it; parts come after their parents."""
+    sums = list(values)
+    for i in range(len(parents) - 1, 0, -1):
+        sums[parents[i]] += sums[i]
+    return sums
+
+
+def text_held(page: Lines, lines: list[int]) -> list[int]:
+    """How much text of the lines each part holds."""
+    held = [0] * len(page.parents)
+    for i in lines:
+        held[page.of[i]] += len(page.texts[i])
+    return with_inner(page.parents, held)
+
+
+def surroundings(page: Lines) -> list[bool]:
+    """Of each part, whether it is left out.
+
+    A name alone does not leave out a part with the h1 or most of the dense text (nearly all of it
+    for reader comments, which can be longer than the article), nor a part that holds an article
+    and is not plainly named as surroundings. If names would still leave out most of the dense text,
+    as where every paragraph is some-widget, only the plain ones count.
+    """
+    lines = [i for i, part in enumerate(page.of) if not page.outside[part]]
+    if not lines:
+        return page.outside
+    dense = dense_lines(page, lines)
+    held, headings = text_held(page, dense), with_inner(page.parents, page.heading)
+    articles = with_inner(page.parents, [a and not o for a, o in zip(page.article, page.outside)])
+    for plain_only in (False, True):
+        left_out = page.outside[:]
+        for i, name in enumerate(page.named):
+            if name and not left_out[i] and not headings[i]:
+                plain = PLAINLY_SURROUNDING.search(name)
+                most = 0.9 if READERS.search(name) else 0.5
+                left_out[i] = held[i] <= most * held[0] and bool(
+                    plain or not plain_only and articles[i] == page.article[i])
+            left_out[i] |= left_out[page.parents[i]]
+        if 2 * sum(len(page.texts[i]) for i in dense if not left_out[page.of[i]]) >= held[0]:
+            break
+    return left_out
+
+
 def main_text(html: str | None) -> str:
     """The article's text with single spaces, or an empty string if the page has none."""
     page = Lines()
@@ -131,29 +186,18 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     parents, n = page.parents, len(page.parents)
-    article, heading = page.article[:], page.heading[:]
-    for i in range(n - 1, 0, -1):  # parts come after their parents
-        if not page.outside[i]:
-            article[parents[i]] |= article[i]
-    left_out = page.outside[:]
-    for i in range(1, n):
-        left_out[i] |= left_out[parents[i]] or (page.named[i] and not article[i])
-        left_out[i] |= page.named[i] and page.article[i]  # such as the article of a reader comment
+    left_out = surroundings(page)
     lines = [i for i, part in enumerate(page.of) if not left_out[part]]
     if not lines:
         return ""
-    ratio = smooth(np.array([len(page.texts[i]) / max(page.tags[i], 1) for i in lines]))
-    held = np.zeros(n)
-    for i, high in zip(lines, ratio >= threshold(ratio)):
-        held[page.of[i]] += len(page.texts[i]) * high
+    held = text_held(page, dense_lines(page, lines))
+    heading = with_inner(parents, [h and not o for h, o in zip(page.heading, left_out)])
     children: dict[int, list[int]] = {}
-    for i in range(n - 1, 0, -1):
-        held[parents[i]] += held[i]
-        heading[parents[i]] |= heading[i] and not left_out[i]
+    for i in range(1, n):
         children.setdefault(parents[i], []).append(i)
     part, whole = 0, held[0]
     while below := [c for c in children.get(part, ()) if held[c] > 2 / 3 * whole
-                    and heading[c] >= heading[part] and not left_out[c]]:
+                    and (heading[c] > 0) >= (heading[part] > 0) and not left_out[c]]:
         part = below[0]
     inside = [i == part for i in range(n)]
     for i in range(part + 1, n):

@@ -21,6 +21,18 @@ def test_only_the_article_is_left(page):
     assert html_text.main_text(page) == "Flood " + TEXT
 
 
+@pytest.mark.parametrize("page", [
+    f"<div class='content with-sidebar'><h1>Flood</h1>{STORY}<div class=sidebar><p>Most read</p></div></div>",
+    f"<h1>Flood</h1><div class=no-sidebar>{STORY}</div>",
+    f"<h1>Flood</h1><div id=share-page>{STORY}</div>",
+    f"<article class='post header-image'><div class=post-header><h1>Flood</h1></div>{STORY}</article>",
+    "<h1>Flood</h1>" + STORY.replace("<p>", "<div class='text-widget'><p>").replace("</p>", "</p></div>"),
+    f"<h1>Flood</h1>{STORY}<div class=comments>{STORY}{STORY}</div>",
+])
+def test_a_name_alone_does_not_leave_out_the_article(page):
+    assert html_text.main_text(page) == "Flood " + TEXT
+
+
 def test_odd_pages():
     for page in (None, "", "<", "<!-- -->", "</p></div>", "<script>never closed"):
         assert html_text.main_text(page) in ("", "<")
