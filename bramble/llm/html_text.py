@@ -195,9 +195,10 @@ def main_text(html: str | None) -> str:
     children: dict[int, list[int]] = {}
     for i in range(1, n):
         children.setdefault(parents[i], []).append(i)
-    part, whole = 0, held[0]
-    while below := [c for c in children.get(part, ()) if held[c] > 2 / 3 * whole
-                    and (heading[c] > 0) >= (heading[part] > 0) and not left_out[c]]:
+    part = 0  # down to the article, or else to the smallest part that holds all dense lines
+    while not page.article[part] and (below := [
+            c for c in children.get(part, ()) if held[c] == held[0]
+            and (heading[c] > 0) >= (heading[part] > 0) and not left_out[c]]):
         part = below[0]
     inside = [i == part for i in range(n)]
     for i in range(part + 1, n):

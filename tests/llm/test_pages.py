@@ -33,6 +33,18 @@ def test_a_name_alone_does_not_leave_out_the_article(page):
     assert html_text.main_text(page) == "Flood " + TEXT
 
 
+@pytest.mark.parametrize("page", [
+    "<article><section><h1>Flood</h1>{0}{0}{0}</section><section>{0}</section></article>",
+    "<article><header><h1>Flood</h1></header><div>{0}{0}{0}</div><div>{0}</div></article>",
+    "<div><div><h1>Flood</h1>{0}{0}{0}</div><div>{0}</div></div><div class=menu>Home</div>",
+    "<main><div>{0}{0}{0}{0}</div><div><a>Map</a></div></main><div><a>Imprint</a></div>",
+])
+def test_all_sections_of_the_article_stay(page):
+    text = html_text.main_text(page.format(STORY))
+    assert text.removeprefix("Flood ").removesuffix(" Map") == " ".join([TEXT] * 4)
+    assert text.endswith("Map") == ("Map" in page)
+
+
 def test_odd_pages():
     for page in (None, "", "<", "<!-- -->", "</p></div>", "<script>never closed"):
         assert html_text.main_text(page) in ("", "<")
