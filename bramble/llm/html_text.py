@@ -9,6 +9,8 @@ part is returned, but for menus, notices and other things that surround an artic
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import numpy as np
@@ -28,6 +30,25 @@ BLOCKS = PARTS | frozenset("""
     address blockquote br caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5
     h6 hgroup hr li ol p pre summary tfoot th thead ul
 """.split())
+#: Elements that an open head can hold; any other one ends it.
+IN_HEAD = frozenset("""
+    base basefont bgsound head link meta noframes noscript script style template title
+""".split())
+#: Elements that end without an end tag: for the start tag that ends them, the elements that it ends
+#: and those that it does not reach out of.
+CELLS, LISTS = ("td", "th"), ("dl", "menu", "ol", "ul")
+ENDED_BY = {
+    "li": (("li",), LISTS + CELLS), "option": (("option",), ("datalist", "select")),
+    **dict.fromkeys(("dd", "dt"), (("dd", "dt"), LISTS + CELLS)),
+    **dict.fromkeys(CELLS, (CELLS, ("table",))), "tr": (("tr", *CELLS), ("table",)),
+    **dict.fromkeys(("tbody", "tfoot", "thead"),
+                    (("caption", "tbody", "tfoot", "thead", "tr", *CELLS), ("table",))),
+}
+#: Elements that end an open paragraph.
+AFTER_P = (BLOCKS - {"body", "br", "caption", *ENDED_BY} | frozenset("""
+    aside dd dialog dt footer form header li menu nav
+""".split()))
+AROUND_P = ("button", "caption", "object", "table", "template", *CELLS)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark a menu, notice, advert or reader comments.
 SURROUNDING_WORDS = (
@@ -52,6 +73,9 @@ class Lines(HTMLParser):
         self.parents, self.outside, self.named = [0], [False], [""]
         self.heading, self.article = [False], [False]
         self.open = [("", 0)]
+        # where the open elements of each tag stand in ``open``, and where those that are PARTS do
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.part_places = [0]
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.of: list[int] = []
@@ -67,9 +91,34 @@ class Lines(HTMLParser):
             self.count = 0
         self.pieces = []
 
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The place of the last opened element with one of the tags; 0 if none is open."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def end_from(self, place: int) -> None:
+        """End the open element at this place and all in it."""
+        self.end_line()
+        while len(self.open) > place:
+            tag, _ = self.open.pop()
+            self.places[tag].pop()
+            if tag in PARTS:
+                self.part_places.pop()
+
+    def end_implied(self, tag: str) -> None:
+        """End the open elements that cannot go on when an element with this tag starts."""
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.end_from(len(self.open) - 1)
+        if tag in AFTER_P and self.places["p"] and self.places["p"][-1] > self.innermost(AROUND_P):
+            self.end_from(self.places["p"][-1])
+        if tag in ENDED_BY:
+            ended, around = ENDED_BY[tag]
+            while (place := self.innermost(ended)) > self.innermost(around):
+                self.end_from(place)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in OUTSIDE:
             self.end_line()
+        self.end_implied(tag)
         self.count += 1
         if tag in VOID:
             return
@@ -90,19 +139,19 @@ class Lines(HTMLParser):
             self.heading[part] = True
         elif tag not in BLOCKS:
             return
+        self.places[tag].append(len(self.open))
+        if tag in PARTS:
+            self.part_places.append(len(self.open))
         self.open.append((tag, part))
 
     def handle_endtag(self, tag: str) -> None:
         self.count += 1
         if tag in BLOCKS or tag in OUTSIDE:
             self.end_line()
-        for i in range(len(self.open) - 1, max(len(self.open) - 60, 0), -1):
-            if self.open[i][0] == tag:
-                self.end_line()
-                del self.open[i:]
-                return
-            if self.open[i][0] in PARTS and tag not in PARTS and tag not in OUTSIDE:
-                return  # a stray end tag does not close the part around it
+        place = self.innermost((tag,))
+        # a stray end tag does not close the part around it
+        if place and (tag in PARTS or tag in OUTSIDE or place > self.part_places[-1]):
+            self.end_from(place)
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)

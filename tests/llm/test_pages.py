@@ -45,6 +45,25 @@ def test_all_sections_of_the_article_stay(page):
     assert text.endswith("Map") == ("Map" in page)
 
 
+@pytest.mark.parametrize("page", [
+    "<nav><ul>" + "<li><a>Home</a>" * 100 + "</ul></nav><div><h1>Flood</h1>{0}</div>",
+    "<nav><ul>" + "<li><a>Home</a>" * 100 + "<ul><li class=menu>Sub</ul></ul></nav><h1>Flood</h1>{0}",
+    "<nav>" + "<blockquote>" * 100 + "Home</nav><h1>Flood</h1>{0}",
+    "<p class=share>Share<h1>Flood</h1>{0}",
+    "<ul><li hidden>Old<li><h1>Flood</h1>{0}</ul>",
+    "<dl><dt hidden>Old<dd><h1>Flood</h1>{0}</dl>",
+    "<table><tr hidden><td>Old<tr><td hidden>Old<td><h1>Flood</h1>{0}</table>",
+    "<html><head><title>Flood</title><body><h1>Flood</h1>{0}",
+])
+def test_elements_end_without_end_tags(page):
+    assert html_text.main_text(page.format(STORY)) == "Flood " + TEXT
+
+
+def test_many_open_elements_take_little_time():
+    page = "<blockquote>" * 50_000 + "word</p></li></ul>" * 50_000
+    assert html_text.main_text(page).split() == ["word"] * 50_000
+
+
 def test_odd_pages():
     for page in (None, "", "<", "<!-- -->", "</p></div>", "<script>never closed"):
         assert html_text.main_text(page) in ("", "<")
