@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.llm import decontamination, html_text, mixing, quality, repeats, sharding
+from bramble.llm import decontamination, html_text, mixing, phrases, quality, repeats, sharding
 from bramble.llm import simhash, toxicity, url_reputation, vector_search
 from bramble.sources.tables import read_table
 
@@ -123,3 +123,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.mark_repeats(docs, REPEATED_BYTES).select(
         "doc.doc_id", repeats.removal_report("doc.text", "spans").alias("report")).select(
         "doc_id", "report.*")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language that hold together best."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
