@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.llm import decontamination, html_text, mixing, phrases, quality, repeats, sharding
-from bramble.llm import simhash, toxicity, url_reputation, vector_search
+from bramble.llm import decontamination, html_text, mixing, packing, phrases, quality, repeats
+from bramble.llm import sharding, simhash, toxicity, url_reputation, vector_search, whitening
 from bramble.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -27,6 +29,9 @@ ADDRESS_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
                  ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 #: A host is blocked if more than this share of its pages is surely bad.
 MOST_BAD_PAGES = 0.3
+TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,3 +133,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of two or three words in each language that hold together best."""
     return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = packing.tokenized_pieces(read_table(spark, tables_dir, "documents"), tokenizer,
+                                      SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the four directions in which the vectors vary most, whitened."""
+    vectors = vector_search.whole_components(read_table(spark, tables_dir, "embeddings"), 256)
+    return whitening.whiten(vectors, 4)
