@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from bramble.llm.tables import stored
 
 #: Bytes of text that are counted at a time.
-CHUNK = 1 << 24
+CHUNK = 1 << 23
 #: Words that have an id of their own in the tasks, over all languages.
 NUMBERED = 1 << 20
 #: Bits of each map of frequent words or phrases, as a power of two.
