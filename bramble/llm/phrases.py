@@ -255,8 +255,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     """
     texts = docs.select(F.coalesce(lang, F.lit(NO_LANGUAGE)).alias("lang"),
                         F.col(text).cast("binary").alias("text"))
+    # the chunks have counted already, so their few repeats are added up after the shuffle alone
     vocabulary = stored(texts.mapInArrow(count_words, "lang string, word string, n long")
-                        .groupBy("lang", "word").agg(F.sum("n").alias("n")), "vocabulary")
+                        .repartition("lang", "word").groupBy("lang", "word").agg(F.sum("n").alias("n")), "vocabulary")
     words, known = number_words(vocabulary, least)
     counts, scored = [words], []
     for length in range(2, longest + 1):
@@ -264,7 +265,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
         schema = f"lang string, {', '.join(f'{c} long' for c in columns)}, n long"
         frequent = stored(
             texts.mapInArrow(partial(count_phrases, length=length, known=known), schema)
-            .groupBy("lang", *columns).agg(F.sum("n").alias("n")).where(F.col("n") >= least),
+            .repartition("lang", *columns).groupBy("lang", *columns).agg(F.sum("n").alias("n")).where(F.col("n") >= least),
             f"phrases-of-{length}")
         scored.append(stored(with_scores([*counts, frequent.withColumn("phrase", F.lit(None))],
                                          length), f"scores-of-{length}"))
