@@ -29,7 +29,7 @@ ADDRESS_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
                  ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 #: A host is blocked if more than this share of its pages is surely bad.
 MOST_BAD_PAGES = 0.3
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 

@@ -10,55 +10,77 @@ counts and ranks the documents and looks up the place of each.
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
+from base64 import b64decode
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from bramble.llm.tables import stored
 
+#: What byte-level tokenizers split a text into before they merge bytes.
+TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+END_OF_TEXT = "<|endoftext|>"
 #: White space with the word after it. A word's tokens do not depend on what stands around it.
 WORD = re.compile(r"\s*\S+|\s+")
 #: Control characters that are white space here, but not for tokenizers.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
-#: Words whose tokens are kept in a task, and their greatest length.
-KEPT_WORDS, KEPT_CHARS = 1 << 19, 40
+#: White space before a space. Without it, every space starts a word.
+WIDE_SPACES = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
+#: Marks that are tokens of their own after a letter or digit.
+MARKS = ".,;:!?"
+#: Words whose tokens a worker keeps, and their greatest length.
+KEPT_WORDS, KEPT_CHARS = 1 << 20, 40
 #: More than the pieces of one length; a length and a rank make one number.
 RANKS = 1 << 40
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
-class WordTokenizer:
-    """A byte-level tokenizer that remembers the ids of frequent words as 32-bit numbers."""
+class WordIds(dict):
+    """The ids, four bytes each, that a byte-level tokenizer gives to words; frequent ones stay."""
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: list[str]) -> dict[str, bytes]:
-        encoded = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, encoded)}
-
-    def ids(self, text: str) -> bytes:
-        words = [text] if SEPARATORS.search(text) else WORD.findall(text)
-        new = {w for w in words if w not in self.known}
-        if not new:
-            return b"".join(map(self.known.__getitem__, words))
-        learned = self.learn(list(new))
-        out = b"".join([self.known.get(w) or learned[w] for w in words])
-        if len(self.known) + len(learned) > KEPT_WORDS:
-            self.known.clear()
-        self.known.update((w, i) for w, i in learned.items() if len(w) <= KEPT_CHARS)
-        return out
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokenizer = tiktoken.Encoding("words", pat_str=TOKENS, mergeable_ranks=ranks,
+                                           special_tokens={END_OF_TEXT: len(ranks)})
+        self[""] = b""
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in MARKS and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = array("I", self.tokenizer.encode(word, allowed_special="all")).tobytes()
+        if len(word) <= KEPT_CHARS:
+            self[word] = ids
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        if len(self) > KEPT_WORDS:
+            self.clear()
+            self[""] = b""
+        if SEPARATORS.search(text):
+            words = [text]
+        elif "\0" in text or any(pair in text for pair in WIDE_SPACES):
+            words = WORD.findall(text)
+        else:
+            words = text.replace(" ", "\0 ").split("\0")
+        return b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def worker_ids(path: str) -> WordIds:
+    """The word ids of this Python worker, kept from task to task."""
+    return WordIds(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
@@ -66,14 +88,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
     """The pieces of every document: doc_id, piece, start, length and ids_crc32.
 
     A document is its ids and ``end_id``. Those above ``capacity`` are cut so that only the first
-    piece is shorter. ``tokenizer`` is the path of the tokenizer's file on every executor.
+    piece is shorter. ``tokenizer`` is the path, on every executor, of a file with a byte-level vocabulary in the
+    order of its merges: lines of a token in base 64 and its id.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        word_ids = worker_ids(tokenizer)
         for batch in batches:
             rows = []
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.ids(value.as_py() or "") + np.array([end_id], "<u4").tobytes()
+                ids = word_ids.of_text(value.as_py() or "") + np.array([end_id], "<u4").tobytes()
                 n = len(ids) // 4
                 starts = [0, *range(n % capacity or capacity, n, capacity)]
                 rows += [(key, i, a, b - a, crc32(ids[4 * a:4 * b]))

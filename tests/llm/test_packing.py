@@ -13,26 +13,32 @@ from tests.llm import documents
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def test_ids_equal_those_of_whole_texts(tokenizer):
+@pytest.fixture(scope="module")
+def whole():
+    """Another implementation of the same tokenizer, used on whole texts."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_ids_equal_those_of_whole_texts(tokenizer, whole):
     rng = random.Random(5)
     alphabet = list("abcXYZ019.,'-é数🙂") + [" "] * 6 + ["  ", "\n", "\t", "\r", "\x1c", "\x1f", "\x85", "\xa0",
                                                         " ", "　", "'s", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 60))) for _ in range(4000)]
     texts += [t for t in documents.texts() if t]
-    words, whole = packing.WordTokenizer(tokenizer), Tokenizer.from_file(tokenizer)
+    words = packing.WordIds(tokenizer)
     for text in texts:
         want = whole.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(words.ids(text), "<u4").tolist() == want, repr(text)
+        assert np.frombuffer(words.of_text(text), "<u4").tolist() == want, repr(text)
 
 
-def test_few_kept_words(tokenizer, monkeypatch):
+def test_few_kept_words(tokenizer, whole, monkeypatch):
     monkeypatch.setattr(packing, "KEPT_WORDS", 3)
-    words, whole = packing.WordTokenizer(tokenizer), Tokenizer.from_file(tokenizer)
+    words = packing.WordIds(tokenizer)
     for text in ("one two three", "two three four five six", "one one seven"):
-        assert np.frombuffer(words.ids(text), "<u4").tolist() == whole.encode(text).ids
+        assert np.frombuffer(words.of_text(text), "<u4").tolist() == whole.encode(text).ids
 
 
 def brute_best_fit(lengths, capacity):
@@ -60,12 +66,11 @@ def test_sweeps_equal_best_fit_one_by_one(capacity, seed):
     assert Counter(fills.values()) == Counter(capacity - g for g in brute_best_fit(lengths, capacity))
 
 
-def test_pieces_fill_sequences_without_gaps(spark, tokenizer):
+def test_pieces_fill_sequences_without_gaps(spark, tokenizer, whole):
     docs, capacity = documents.table(spark), 256
     pieces = packing.tokenized_pieces(docs, tokenizer, capacity, 0)
     rows = packing.pack(pieces, capacity).collect()
     assert len(rows) == pieces.count()
-    whole = Tokenizer.from_file(tokenizer)
     want = Counter()
     for doc in docs.collect():
         ids = whole.encode(doc.text or "", add_special_tokens=False).ids + [0]
