@@ -11,7 +11,6 @@ join; adaptive execution splits oversized partitions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +25,13 @@ from bramble.session import durable
 MIN_CELL = 1e-9
 
 
+# Levels of the cubes that hold places: sides from 1,600 km down to 50 m.
+STEP = 3
+LEVELS = range(3, 19, STEP)
+# More than the rounding errors of distances on the unit sphere (6 mm on the ground).
+ROUNDING = 1e-9
+
+
 # Countries ---------------------------------------------------------------------------------
 
 def country_lookup(countries: DataFrame) -> DataFrame:
@@ -133,38 +139,101 @@ def radius_pairs(origins: DataFrame, targets: DataFrame, radius_km: float,
         .drop("_kx", "_ky", "_kz", "_tcx", "_tcy", "_tcz")
 
 
+def _cell(x: Column, y: Column, z: Column, level: Column | int) -> Column:
+    """The cube of the unit sphere's bounding box that holds a point, when every side is cut in
+    2^level parts; level and place make one number."""
+    parts = [F.least(F.floor((c + 1) * F.pow(F.lit(2.0), F.lit(level) - 1)), F.pow(F.lit(2.0), F.lit(level)) - 1)
+             .cast("bigint") for c in (x, y, z)]
+    return F.shiftleft(parts[0], 41) + F.shiftleft(parts[1], 23) + F.shiftleft(parts[2], 5) + F.lit(level)
+
+
+def _density_tree(candidates: DataFrame, key: str, lat: str, lon: str) -> DataFrame:
+    """Cubes at every level of ``LEVELS`` that hold candidates, and the candidates themselves below.
+
+    Columns: cell, parent, level, n (distinct points inside) and one of them as key, x, y, z, lat, lon.
+    Candidates at one point count as the one with the lowest key.
+    """
+    points = candidates.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()) \
+        .groupBy(F.col(lat).alias("lat"), F.col(lon).alias("lon")).agg(F.min(key).alias("key"))
+    x, y, z = unit_vector(F.col("lat"), F.col("lon"))
+    points = points.withColumns({"x": x, "y": y, "z": z})
+    cells = F.array(*[F.struct(F.lit(level).alias("level"), _cell(F.col("x"), F.col("y"), F.col("z"), level).alias("cell"),
+                               _cell(F.col("x"), F.col("y"), F.col("z"), level - STEP).alias("parent"))
+                      for level in LEVELS])
+    point = F.struct("key", "x", "y", "z", "lat", "lon")
+    cubes = points.select(point.alias("p"), F.inline(cells)).groupBy("cell", "parent", "level") \
+        .agg(F.count(F.lit(1)).alias("n"), F.min("p").alias("p"))
+    # A point needs a row of its own only where the smallest cubes hold several.
+    own = points.select(F.lit(-1).cast("bigint").alias("cell"),
+                        _cell(F.col("x"), F.col("y"), F.col("z"), LEVELS[-1]).alias("parent"),
+                        F.lit(LEVELS[-1] + STEP).alias("level"), F.lit(1).cast("bigint").alias("n"), point.alias("p"))
+    return cubes.unionByName(own).select("cell", "parent", "level", "n", "p.*")
+
+
+def _away(level: Column) -> Column:
+    """Lower bound of the chord from request (rx, ry, rz) to the cube of a point (x, y, z)."""
+    def gap(r: str, c: str) -> Column:
+        side = F.pow(F.lit(2.0), 1 - level)
+        low = F.floor((F.col(c) + 1) / side) * side - 1
+        return F.greatest(low - F.col(r), F.col(r) - low - side, F.lit(0.0))
+    return F.sqrt(sum((gap(r, c) * gap(r, c) for r, c in (("rx", "x"), ("ry", "y"), ("rz", "z"))), F.lit(0.0)))
+
+
+def _chord() -> Column:
+    return F.sqrt(sum(((F.col(r) - F.col(c)) * (F.col(r) - F.col(c)) for r, c in (("rx", "x"), ("ry", "y"), ("rz", "z"))),
+                      F.lit(0.0)))
+
+
 def nearest(requests: DataFrame, candidates: DataFrame, request_key: str, candidate_key: str,
-            first_radius_km: float = 25.0, growth: float = 4.0,
             r_lat: str = "o_lat", r_lon: str = "o_lon", c_lat: str = "t_lat", c_lon: str = "t_lon") -> DataFrame:
     """The nearest candidate of every request (ties by the lowest candidate key), exactly.
 
-    A radius join at ``first_radius_km`` settles every request that has a candidate within
-    it (its nearest must be inside). The rest retry with the radius multiplied by ``growth``
-    until it covers the whole sphere, so each round only touches unresolved requests. The
-    loop runs a bounded number of rounds (about six), never one per row. Requests with no
-    candidate at all are absent from the result.
+    Candidates are counted in a tree of ever smaller cubes. A request starts with the smallest cube
+    around it that holds a candidate, which bounds its distance, and with the cubes of that size
+    within the bound. Cubes with several candidates are then replaced by the cubes inside them, and
+    those farther away than the nearest known candidate are dropped. So a request meets a handful of
+    cubes per level, however dense a city is. ``request_key`` is unique; requests without
+    coordinates, and all of them if there is no candidate, are absent from the result.
     """
-    max_km = math.pi * EARTH_RADIUS_KM
-    radius = first_radius_km
-    pending = requests
-    found = []
+    tree = durable(_density_tree(candidates, candidate_key, c_lat, c_lon))
+    x, y, z = unit_vector(F.col(r_lat), F.col(r_lon))
+    asked = requests.where(F.col(r_lat).isNotNull() & F.col(r_lon).isNotNull()).select(
+        F.col(request_key).alias("request"), F.col(r_lat).alias("rlat"), F.col(r_lon).alias("rlon"),
+        x.alias("rx"), y.alias("ry"), z.alias("rz"))
+    asked = durable(asked)
+    around = asked.select("*", F.explode(F.array(*[F.struct(
+        F.lit(level).alias("level"), _cell(F.col("rx"), F.col("ry"), F.col("rz"), level).alias("cell")) for level in LEVELS]))
+        .alias("own")).join(tree.select("cell", "x", "y", "z"), F.col("own.cell") == F.col("cell"))
+    bounds = around.groupBy("request").agg(F.max_by(F.struct(F.col("own.level").alias("level"), _chord().alias("bound")),
+                                                    "own.level").alias("start"))
+    # Far from every candidate the largest cubes are searched up to the other side of the globe.
+    start = asked.join(bounds, "request", "left").select(
+        *asked.columns, F.coalesce("start.level", F.lit(LEVELS[0])).alias("level"),
+        (F.coalesce("start.bound", F.lit(2.0)) + ROUNDING).alias("bound"))
+    side = F.pow(F.lit(2.0), 1 - F.col("level"))
+    for r, c in (("rx", "x"), ("ry", "y"), ("rz", "z")):
+        first = F.greatest(F.floor((F.col(r) - F.col("bound") + 1) / side), F.lit(0))
+        last = F.least(F.floor((F.col(r) + F.col("bound") + 1) / side), F.pow(F.lit(2.0), F.col("level")).cast("bigint") - 1)
+        start = start.select("*", F.explode(F.sequence(first, last)).alias(f"_{c}")) \
+            .withColumn(c, (F.col(f"_{c}") + 0.5) * side - 1)
+    off = F.abs(F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z")) - 1)
+    start = start.where((off <= side * 0.87) & (_away(F.col("level")) <= F.col("bound"))) \
+        .select(*asked.columns, _cell(F.col("x"), F.col("y"), F.col("z"), F.col("level")).alias("cell"))
+    met = start.join(tree, "cell").drop("parent")
     while True:
-        pairs = radius_pairs(pending, candidates, min(radius, max_km), r_lat, r_lon, c_lat, c_lon)
-        best = pairs.groupBy(request_key).agg(
-            F.min_by(F.struct("distance_km", candidate_key), F.struct("distance_km", candidate_key)).alias("_b"))
-        best = durable(best.select(request_key, F.col(f"_b.{candidate_key}").alias(candidate_key),
-                                   F.col("_b.distance_km").alias("distance_km")))
-        found.append(best)
-        if radius >= max_km:
-            break
-        pending = durable(pending.join(best.select(request_key), request_key, "left_anti"))
-        if pending.isEmpty():
+        # A cube with one candidate stands for it; others are known by one of theirs.
+        known = F.min(_chord()).over(Window.partitionBy("request"))
+        low = F.when(F.col("n") == 1, _chord()).otherwise(_away(F.col("level")))
+        met = durable(met.withColumn("known", known).where(low <= F.col("known") + ROUNDING).drop("known"))
+        several = met.where("n > 1")
+        if several.isEmpty():
             break
-        radius *= growth
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+        inside = several.select(*asked.columns, F.col("cell").alias("parent")).join(tree, "parent")
+        met = met.where("n = 1").unionByName(inside.select(*met.columns))
+    km = haversine_km(F.col("rlat"), F.col("rlon"), F.col("lat"), F.col("lon"))
+    best = met.groupBy("request").agg(F.min(F.struct(km.alias("km"), "key")).alias("best"))
+    return best.select(F.col("request").alias(request_key), F.col("best.key").alias(candidate_key),
+                       F.col("best.km").alias("distance_km"))
 
 
 # Geocoding -------------------------------------------------------------------------------

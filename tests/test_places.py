@@ -1,9 +1,10 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from bramble.functions.geo import EARTH_RADIUS_KM, KM_PER_MILE
+from bramble.functions.geo import EARTH_RADIUS_KM, KM_PER_MILE, haversine_km
 from bramble.operators import geo as G
 from bramble.plans import places as P
 from bramble.plans import places_sql as Q
@@ -59,7 +60,6 @@ def test_radius_join_brute_force_at_poles_and_date_line(spark):
     t = df.select(F.col("id").alias("b"), F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"))
     for r in [0.0, 1.0, 40.0, 20000.0]:
         got = {(x.a, x.b) for x in G.radius_pairs(o, t, r).collect()}
-        from bramble.functions.geo import haversine_km
         brute = {(x.a, x.b) for x in o.crossJoin(t).where(
             haversine_km(F.col("o_lat"), F.col("o_lon"), F.col("t_lat"), F.col("t_lon")) <= r).collect()}
         assert got == brute, r
@@ -129,3 +129,24 @@ def test_distance_between_named_places(spark, sf0001):
     a, b = places[places["latitude"].notna()].iloc[0], places[places["latitude"].notna()].iloc[1]
     row = P.place_distances(spark, sf0001, ({"place_id": int(a.id)}, {"place_id": int(b.id)})).first()
     assert (row["from_id"], row["to_id"]) == (a.id, b.id) and row["distance_km"] == pytest.approx(_km(a, b))
+
+
+def test_nearest_place_at_any_density(spark):
+    """Made-up places: a dense city, repeated points, lonely islands, both poles and the date line."""
+    rng = random.Random(2)
+    places = [(rng.gauss(48, 0.02), rng.gauss(2, 0.02)) for _ in range(1500)]
+    places += places[:40] + [(48.0, 2.0)] * 30 + [(48.0 + i * 1e-6, 2.0) for i in range(50)]
+    places += [(-40.0, 179.9999), (-40.0, -179.9999), (90.0, 0.0), (-90.0, 10.0), (0.0, 0.0)]
+    asked = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(150)]
+    asked += [(rng.gauss(48, 0.1), rng.gauss(2, 0.1)) for _ in range(150)] + places[:50]
+    asked += [(-40.0, 180.0), (48.0, 2.0), (90.0, 50.0), (-90.0, 0.0), (None, 1.0)]
+    c = spark.createDataFrame([(9000 - i, *p) for i, p in enumerate(places)], "place long, t_lat double, t_lon double")
+    r = spark.createDataFrame([(i, *p) for i, p in enumerate(asked)], "request long, o_lat double, o_lon double")
+    got = {x["request"]: x for x in G.nearest(r, c, "request", "place").collect()}
+    km = haversine_km(F.col("o_lat"), F.col("o_lon"), F.col("t_lat"), F.col("t_lon"))
+    brute = r.where("o_lat is not null").crossJoin(c).groupBy("request").agg(F.min(F.struct(km, "place")).alias("b"))
+    want = {x["request"]: tuple(x["b"]) for x in brute.collect()}
+    assert got.keys() == want.keys()
+    for i, (distance, place) in want.items():
+        assert got[i]["distance_km"] == pytest.approx(distance, abs=1e-9) and got[i]["place"] == place, asked[i]
+    assert G.nearest(r, c.limit(0), "request", "place").count() == 0
