@@ -25,9 +25,9 @@ from bramble.session import durable
 MIN_CELL = 1e-9
 
 
-# Levels of the cubes that hold places: sides from 1,600 km down to 50 m.
+# Levels of the cubes that hold places: sides from 6,400 km down to 200 m.
 STEP = 3
-LEVELS = range(3, 19, STEP)
+LEVELS = range(1, 17, STEP)
 # More than the rounding errors of distances on the unit sphere (6 mm on the ground).
 ROUNDING = 1e-9
 
@@ -139,11 +139,23 @@ def radius_pairs(origins: DataFrame, targets: DataFrame, radius_km: float,
         .drop("_kx", "_ky", "_kz", "_tcx", "_tcy", "_tcz")
 
 
+def _per_side(level: Column | int) -> Column:
+    """How many cubes of a level stand along a side of the unit sphere's bounding box."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.lit(level))
+
+
+def _side(level: Column | int) -> Column:
+    return F.lit(2.0) / _per_side(level)
+
+
+def _part(c: Column, level: Column | int) -> Column:
+    """Which of the cubes along a side holds a coordinate; the last one includes its far end."""
+    return F.least(F.floor((c + 1) / _side(level)), _per_side(level) - 1)
+
+
 def _cell(x: Column, y: Column, z: Column, level: Column | int) -> Column:
-    """The cube of the unit sphere's bounding box that holds a point, when every side is cut in
-    2^level parts; level and place make one number."""
-    parts = [F.least(F.floor((c + 1) * F.pow(F.lit(2.0), F.lit(level) - 1)), F.pow(F.lit(2.0), F.lit(level)) - 1)
-             .cast("bigint") for c in (x, y, z)]
+    """The cube of a level that holds a point; level and place make one number."""
+    parts = [_part(c, level) for c in (x, y, z)]
     return F.shiftleft(parts[0], 41) + F.shiftleft(parts[1], 23) + F.shiftleft(parts[2], 5) + F.lit(level)
 
 
@@ -158,7 +170,7 @@ def _density_tree(candidates: DataFrame, key: str, lat: str, lon: str) -> DataFr
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
     points = points.withColumns({"x": x, "y": y, "z": z})
     cells = F.array(*[F.struct(F.lit(level).alias("level"), _cell(F.col("x"), F.col("y"), F.col("z"), level).alias("cell"),
-                               _cell(F.col("x"), F.col("y"), F.col("z"), level - STEP).alias("parent"))
+                               _cell(F.col("x"), F.col("y"), F.col("z"), max(level - STEP, 0)).alias("parent"))
                       for level in LEVELS])
     point = F.struct("key", "x", "y", "z", "lat", "lon")
     cubes = points.select(point.alias("p"), F.inline(cells)).groupBy("cell", "parent", "level") \
@@ -173,8 +185,8 @@ def _density_tree(candidates: DataFrame, key: str, lat: str, lon: str) -> DataFr
 def _away(level: Column) -> Column:
     """Lower bound of the chord from request (rx, ry, rz) to the cube of a point (x, y, z)."""
     def gap(r: str, c: str) -> Column:
-        side = F.pow(F.lit(2.0), 1 - level)
-        low = F.floor((F.col(c) + 1) / side) * side - 1
+        side = _side(level)
+        low = _part(F.col(c), level) * side - 1
         return F.greatest(low - F.col(r), F.col(r) - low - side, F.lit(0.0))
     return F.sqrt(sum((gap(r, c) * gap(r, c) for r, c in (("rx", "x"), ("ry", "y"), ("rz", "z"))), F.lit(0.0)))
 
@@ -200,24 +212,26 @@ def nearest(requests: DataFrame, candidates: DataFrame, request_key: str, candid
     asked = requests.where(F.col(r_lat).isNotNull() & F.col(r_lon).isNotNull()).select(
         F.col(request_key).alias("request"), F.col(r_lat).alias("rlat"), F.col(r_lon).alias("rlon"),
         x.alias("rx"), y.alias("ry"), z.alias("rz"))
-    asked = durable(asked)
+    # Each request meets many cubes at first, so even few requests are spread over all tasks.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = durable(asked.repartition(tasks, "request"))
     around = asked.select("*", F.explode(F.array(*[F.struct(
         F.lit(level).alias("level"), _cell(F.col("rx"), F.col("ry"), F.col("rz"), level).alias("cell")) for level in LEVELS]))
         .alias("own")).join(tree.select("cell", "x", "y", "z"), F.col("own.cell") == F.col("cell"))
-    bounds = around.groupBy("request").agg(F.max_by(F.struct(F.col("own.level").alias("level"), _chord().alias("bound")),
-                                                    "own.level").alias("start"))
+    bounds = around.groupBy("request").agg(F.max("own.level").alias("level"), F.min(_chord()).alias("bound"))
     # Far from every candidate the largest cubes are searched up to the other side of the globe.
     start = asked.join(bounds, "request", "left").select(
-        *asked.columns, F.coalesce("start.level", F.lit(LEVELS[0])).alias("level"),
-        (F.coalesce("start.bound", F.lit(2.0)) + ROUNDING).alias("bound"))
-    side = F.pow(F.lit(2.0), 1 - F.col("level"))
+        *asked.columns, F.coalesce("level", F.lit(LEVELS[0])).alias("level"),
+        (F.coalesce("bound", F.lit(2.0)) + ROUNDING).alias("bound"))
+    # Stored, as the planner would otherwise repeat these terms in each of the many that follow.
+    start = durable(start.withColumn("side", _side(F.col("level"))))
     for r, c in (("rx", "x"), ("ry", "y"), ("rz", "z")):
-        first = F.greatest(F.floor((F.col(r) - F.col("bound") + 1) / side), F.lit(0))
-        last = F.least(F.floor((F.col(r) + F.col("bound") + 1) / side), F.pow(F.lit(2.0), F.col("level")).cast("bigint") - 1)
+        first = F.greatest(F.floor((F.col(r) - F.col("bound") + 1) / F.col("side")), F.lit(0))
+        last = F.least(F.floor((F.col(r) + F.col("bound") + 1) / F.col("side")), F.floor(2 / F.col("side")) - 1)
         start = start.select("*", F.explode(F.sequence(first, last)).alias(f"_{c}")) \
-            .withColumn(c, (F.col(f"_{c}") + 0.5) * side - 1)
+            .withColumn(c, (F.col(f"_{c}") + 0.5) * F.col("side") - 1)
     off = F.abs(F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z")) - 1)
-    start = start.where((off <= side * 0.87) & (_away(F.col("level")) <= F.col("bound"))) \
+    start = start.where((off <= F.col("side") * 0.87) & (_away(F.col("level")) <= F.col("bound"))) \
         .select(*asked.columns, _cell(F.col("x"), F.col("y"), F.col("z"), F.col("level")).alias("cell"))
     met = start.join(tree, "cell").drop("parent")
     while True:

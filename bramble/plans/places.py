@@ -27,6 +27,8 @@ from bramble.sources.tables import read_table
 PLACE_COLUMNS = ["id", "wikiDataId", "type", "name", "countryCode", "regionCode", "latitude", "longitude",
                  "population"]
 ALL_TYPES = ["CITY", "ADM2", "ISLAND"]
+# Filters of a place search that every live place passes.
+ANY_PLACE = {"prefix": None, "min_population": None, "include_countries": None, "exclude_countries": None}
 
 
 def by_population():
@@ -222,9 +224,12 @@ def places_within_radius(spark: SparkSession, tables_dir: str, radius: float = 5
 
 def resolve_place(spark: SparkSession, tables_dir: str, place_id: int | None = None,
                   address: str | None = None, name: str | None = None) -> DataFrame:
-    """The one live place meant by an id, else by an address (the nearest place to it), else by an
-    exact name (the one with the most people, then the lowest id). No row if there is none."""
+    """The one live place meant by an id, else by an address (the nearest place to it, of the given
+    name if there is one), else by an exact name (the one with the most people, then the lowest
+    id). No row if there is none."""
     places = G.live(_t(spark, tables_dir, "places"))
+    if address is not None and name is not None:
+        places = places.where(F.col("name") == name)
     if place_id is not None:
         found = places.where(F.col("id") == place_id)
     elif address is not None:
@@ -238,6 +243,99 @@ def resolve_place(spark: SparkSession, tables_dir: str, place_id: int | None = N
     return found.select(*PLACE_COLUMNS).orderBy(*by_population()).limit(1)
 
 
+def resolve_references(spark: SparkSession, tables_dir: str, references: DataFrame) -> DataFrame:
+    """The place that each reference means, for any mix of kinds in one table.
+
+    ``references`` has kind and reference. An ``id`` means that place, deleted or not; a ``name`` the
+    live place with the lowest id of exactly that name; an ``address`` the live place nearest to its
+    stored coordinates. Adds anchor_id, o_lat and o_lon; all three are NULL if nothing is meant.
+    """
+    places = _t(spark, tables_dir, "places")
+    wanted = durable(references.select("kind", "reference").distinct())
+    of = lambda kind: wanted.where(F.col("kind") == kind)
+    ids = of("id").select("kind", "reference", F.col("reference").try_cast("bigint").alias("anchor_id"))
+    names = of("name").join(G.live(places).select(F.col("name").alias("reference"), "id"), "reference") \
+        .groupBy("kind", "reference").agg(F.min("id").alias("anchor_id"))
+    asked = of("address").withColumn("address", F.lower(squeeze_ws(F.col("reference"))))
+    known = geocode_addresses(spark, tables_dir).join(asked.select("address").distinct(), "address", "left_semi")
+    addresses = asked.join(_nearest_places(known, G.live(places)), "address") \
+        .select("kind", "reference", F.col("place_id").alias("anchor_id"))
+    meant = ids.unionByName(names).unionByName(addresses).join(
+        places.select(F.col("id").alias("anchor_id"), F.col("latitude").alias("o_lat"), F.col("longitude").alias("o_lon")),
+        "anchor_id")
+    return references.join(meant, ["kind", "reference"], "left")
+
+
+def places_near_references(spark: SparkSession, tables_dir: str, references: DataFrame, radius: float = 100.0,
+                           unit: str = "KM", k: int = 10, **filters) -> DataFrame:
+    """The k nearest places around every reference (see ``resolve_references``), and how many there are.
+
+    The search runs once per place, however many references mean it. ``filters`` are those of
+    ``search_places``; by default every live place passes. References without a place or without
+    another one within the radius give no row.
+    """
+    meant = durable(resolve_references(spark, tables_dir, references).where(F.col("anchor_id").isNotNull()))
+    anchors = meant.select("anchor_id", "o_lat", "o_lon").distinct()
+    return meant.select("kind", "reference", "anchor_id").join(
+        _nearest_around(spark, tables_dir, anchors, radius_km(radius, unit), k, {**ANY_PLACE, **filters}), "anchor_id") \
+        .select("kind", "reference", "position", "anchor_id", "place_id", "name", "distance_km", "total_count")
+
+
+def distances_between_references(spark: SparkSession, tables_dir: str, pairs: DataFrame, unit: str = "KM") -> DataFrame:
+    """Distance between the two places of every pair of references.
+
+    ``pairs`` has from_kind, from_reference, to_kind and to_reference (see ``resolve_references``).
+    Adds from_id, to_id and distance; an end without a place has no id and leaves distance NULL.
+    """
+    ends = [pairs.select(F.col(f"{end}_kind").alias("kind"), F.col(f"{end}_reference").alias("reference"))
+            for end in ("from", "to")]
+    places = durable(resolve_references(spark, tables_dir, ends[0].unionByName(ends[1]).distinct()))
+    for end in ("from", "to"):
+        pairs = pairs.join(places.select(
+            F.col("kind").alias(f"{end}_kind"), F.col("reference").alias(f"{end}_reference"),
+            F.col("anchor_id").alias(f"{end}_id"), F.col("o_lat").alias(f"{end}_lat"), F.col("o_lon").alias(f"{end}_lon")),
+            [f"{end}_kind", f"{end}_reference"], "left")
+    km = haversine_km(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon"))
+    return pairs.withColumn("distance", to_unit(km, unit)).drop("from_lat", "from_lon", "to_lat", "to_lon")
+
+
+def search_around_addresses(spark: SparkSession, tables_dir: str, radius: float = 100.0, unit: str = "MI",
+                            sort: str = "population", offset: int = 0, limit: int = 10,
+                            columns: Sequence[str] = tuple(PLACE_COLUMNS), **filters) -> DataFrame:
+    """One page of the place search around every stored address, with the total number of matches.
+
+    ``sort`` is population (largest first, NULL last), distance or name, then the id. ``filters``
+    are those of ``search_places``; by default every live place passes. Addresses without
+    coordinates or matches give no row.
+    """
+    orders = {"population": F.col("population").desc_nulls_last(), "distance": F.col("distance_km").asc(),
+              "name": F.col("name").asc()}
+    addresses = geocode_addresses(spark, tables_dir).where(F.col("latitude").isNotNull()).select(
+        "address", F.col("latitude").alias("o_lat"), F.col("longitude").alias("o_lon"))
+    found = search_places(spark, tables_dir, **{**ANY_PLACE, **filters})
+    narrow = found.select("id", "population", *(["name"] if sort == "name" else []), F.col("latitude").alias("t_lat"),
+                          F.col("longitude").alias("t_lon"))
+    pairs = durable(G.radius_pairs(addresses, narrow, radius_km(radius, unit)).drop("o_lat", "o_lon", "t_lat", "t_lon"))
+    totals = pairs.groupBy("address").agg(F.count(F.lit(1)).alias("total_count"))
+    page = G.top_k_per_group(pairs, "address", [orders[sort], F.col("id").asc()], offset + limit) \
+        .where(F.col("position") > offset).select("address", F.col("position").cast("bigint"), "id", "distance_km")
+    return page.join(totals, "address").join(found, "id").select(
+        "address", "position", *columns, to_unit(F.col("distance_km"), unit).alias("distance"), "total_count")
+
+
+def _nearest_around(spark: SparkSession, tables_dir: str, anchors: DataFrame, km: float, k: int,
+                    filters: dict) -> DataFrame:
+    """The k nearest other places around each anchor that pass the search, and the number within reach."""
+    cands = search_places(spark, tables_dir, **filters).select(
+        F.col("id").alias("place_id"), "name", "population", F.col("latitude").alias("t_lat"),
+        F.col("longitude").alias("t_lon"))
+    pairs = durable(G.radius_pairs(anchors, cands, km).where(F.col("anchor_id") != F.col("place_id")))
+    totals = pairs.groupBy("anchor_id").agg(F.count(F.lit(1)).alias("total_count"))
+    top = G.top_k_per_group(pairs, "anchor_id", [F.col("distance_km").asc(), F.col("place_id").asc()], k)
+    return top.join(totals, "anchor_id").select(
+        "anchor_id", F.col("position").cast("int"), "place_id", "name", "population", "distance_km", "total_count")
+
+
 def find_places_near(spark: SparkSession, tables_dir: str, radius: float = 100.0, unit: str = "KM", k: int = 10,
                      anchor: dict | None = None, **filters) -> DataFrame:
     """The k nearest places within the radius of an anchor, and how many there are in all.
@@ -250,14 +348,7 @@ def find_places_near(spark: SparkSession, tables_dir: str, radius: float = 100.0
     anchors = resolve_place(spark, tables_dir, **anchor) if anchor else _large_cities(_t(spark, tables_dir, "places"))
     anchors = anchors.select(F.col("id").alias("anchor_id"), F.col("latitude").alias("o_lat"),
                              F.col("longitude").alias("o_lon"))
-    cands = search_places(spark, tables_dir, **filters).select(
-        F.col("id").alias("place_id"), "name", "population", F.col("latitude").alias("t_lat"),
-        F.col("longitude").alias("t_lon"))
-    pairs = durable(G.radius_pairs(anchors, cands, radius_km(radius, unit)).where(F.col("anchor_id") != F.col("place_id")))
-    totals = pairs.groupBy("anchor_id").agg(F.count(F.lit(1)).alias("total_count"))
-    top = G.top_k_per_group(pairs, "anchor_id", [F.col("distance_km").asc(), F.col("place_id").asc()], k)
-    return top.join(totals, "anchor_id").select(
-        "anchor_id", F.col("position").cast("int"), "place_id", "name", "population", "distance_km", "total_count")
+    return _nearest_around(spark, tables_dir, anchors, radius_km(radius, unit), k, filters)
 
 
 def _nearest_places(addresses: DataFrame, places: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ _R = "6371.0088"
 
 
 def _hav(a_lat: str, a_lon: str, b_lat: str, b_lon: str) -> str:
-    return (f"2 * {_R} * asin(least(1.0, sqrt(pow(sin((radians({b_lat}) - radians({a_lat})) / 2), 2) + "
-            f"cos(radians({a_lat})) * cos(radians({b_lat})) * pow(sin((radians({b_lon}) - radians({a_lon})) / 2), 2))))")
+    # the first term makes the distance NULL if a coordinate is
+    return (f"(0 * ({a_lat} + {b_lat}) + 2 * {_R} * asin(least(1.0, sqrt(pow(sin((radians({b_lat}) - radians({a_lat})) / 2), 2) + "
+            f"cos(radians({a_lat})) * cos(radians({b_lat})) * pow(sin((radians({b_lon}) - radians({a_lon})) / 2), 2)))))")
 
 
 def _resolve(terms: list[str]) -> str:
@@ -167,3 +168,12 @@ SELECT i.id AS from_id, i.id + 1 AS to_id,
        {_hav('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} / 1.609344 AS distance_mi
 FROM places i LEFT JOIN places a ON a.id = i.id LEFT JOIN places b ON b.id = i.id + 1
 WHERE i.type = 'ISLAND'"""
+
+SEARCH_AROUND_ADDRESSES_SQL = f"""WITH {_GEOCODE},
+d AS (SELECT geo.address, p.*, {_hav('geo.latitude', 'geo.longitude', 'p.latitude', 'p.longitude')} / 1.609344 AS distance
+      FROM geo, places p WHERE geo.latitude IS NOT NULL AND p.deleted_at IS NULL AND p.type IN ('CITY', 'ADM2', 'ISLAND')),
+r AS (SELECT *, row_number() OVER (PARTITION BY address ORDER BY population DESC NULLS LAST, id) AS position,
+             count(*) OVER (PARTITION BY address) AS total_count FROM d WHERE distance <= 100)
+SELECT address, position, id, wikiDataId, type, name, countryCode, regionCode, latitude, longitude, population, distance,
+       total_count
+FROM r WHERE position <= 10"""

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "bramble",
@@ -58,11 +58,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def durable(df):
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+def durable(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back, which cuts its lineage.
 
-    Unlike a local checkpoint the files survive the loss of an executor, and every later
-    use reads the same rows.
+    The files survive the loss of an executor, and every later use reads the same rows. Unlike a
+    checkpoint this computes ``df`` once, and the planner knows the size of the result.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "durable")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,6 +28,7 @@ CASES = [
     (P.find_places_near, Q.FIND_PLACES_NEAR_SQL),
     (P.resolve_places, Q.RESOLVE_PLACES_SQL),
     (P.place_distances, Q.PLACE_DISTANCES_SQL),
+    (P.search_around_addresses, Q.SEARCH_AROUND_ADDRESSES_SQL),
 ]
 
 
@@ -150,3 +151,50 @@ def test_nearest_place_at_any_density(spark):
     for i, (distance, place) in want.items():
         assert got[i]["distance_km"] == pytest.approx(distance, abs=1e-9) and got[i]["place"] == place, asked[i]
     assert G.nearest(r, c.limit(0), "request", "place").count() == 0
+
+
+def test_references_of_all_kinds(spark, sf0001):
+    places = spark.read.parquet(f"{sf0001}/places.parquet").toPandas()
+    live = places[places["deleted_at"].isna()]
+    nearest = {r["address"]: r["place_id"] for r in P.resolve_places(spark, sf0001).collect()}
+    gone, name, address = places[places["deleted_at"].notna()].iloc[0], live.iloc[5]["name"], min(nearest)
+    meant = {("id", str(gone.id)): gone.id, ("name", name): live[live["name"] == name]["id"].min(),
+             ("address", f" {address.upper()}"): nearest[address], ("id", "x"): None, ("name", "nowhere"): None,
+             ("address", "nowhere"): None, ("telepathy", "1"): None, ("name", None): None}
+    references = spark.createDataFrame(list(meant), "kind string, reference string")
+    got = {(r["kind"], r["reference"]): r["anchor_id"] for r in P.resolve_references(spark, sf0001, references).collect()}
+    assert got == meant
+
+    near = P.places_near_references(spark, sf0001, references, radius=3000, k=4).collect()
+    one = places.set_index("id")
+    want = set()
+    for (kind, reference), anchor in meant.items():
+        if anchor is not None:
+            reached = sorted((_km(one.loc[anchor], r), r.id) for r in live[live["type"].isin(P.ALL_TYPES)].itertuples()
+                             if r.id != anchor)
+            total = sum(d <= 3000 for d, _ in reached)
+            want |= {(kind, reference, i + 1, anchor, p, total) for i, (_, p) in enumerate(reached[:min(4, total)])}
+    assert len(want) == 12
+    assert {(r["kind"], r["reference"], r["position"], r["anchor_id"], r["place_id"], r["total_count"]) for r in near} == want
+
+    pairs = spark.createDataFrame([("id", str(gone.id), "name", name), ("name", name, "name", name),
+                                   ("name", name, "name", "nowhere")],
+                                  "from_kind string, from_reference string, to_kind string, to_reference string")
+    rows = P.distances_between_references(spark, sf0001, pairs, "MI").collect()
+    distances = {(r["from_kind"], r["to_reference"]): (r["to_id"], r["distance"]) for r in rows}
+    target = meant["name", name]
+    assert distances["id", name] == (target, pytest.approx(_km(gone, one.loc[target]) / KM_PER_MILE))
+    assert distances["name", name] == (target, 0) and distances["name", "nowhere"] == (None, None)
+
+
+def test_pages_around_addresses_give_every_match_once(spark, sf0001):
+    search = lambda **page: [(r["address"], r["position"], r["id"]) for r in P.search_around_addresses(
+        spark, sf0001, radius=400, unit="KM", sort="name", columns=["id"], **page).collect()]
+    pages = search(limit=2) + search(offset=2, limit=3) + search(offset=5, limit=1000)
+    assert len(pages) > 10 and sorted(pages) == sorted(search(limit=1005))
+
+
+def test_address_limited_to_a_name(spark, sf0001):
+    address = P.resolve_places(spark, sf0001).where("place_id is not null").first()["address"]
+    name = _live_places(spark, sf0001).iloc[7]["name"]
+    assert P.resolve_place(spark, sf0001, address=address, name=name).first()["name"] == name
