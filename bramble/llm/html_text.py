@@ -59,6 +59,9 @@ SURROUNDING_WORDS = (
 SURROUNDING = re.compile(r"(?:^|[\s_-])" + SURROUNDING_WORDS, re.IGNORECASE)
 #: A name that starts with such a word, unlike with-sidebar, which can name what stands beside it.
 PLAINLY_SURROUNDING = re.compile(r"(?:^|\s)" + SURROUNDING_WORDS, re.IGNORECASE)
+#: Names of parts that never hold the article, however much text they have.
+ADVERT = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|advertising|consent|cookies?|gdpr|newsletter|"
+                    r"popup|promo|sponsor|sponsored|subscribe)(?:$|[\s_-])", re.IGNORECASE)
 READERS = re.compile(r"(?:^|\s)(?:comments?|commentlist|replies)(?:$|[\s_-])", re.IGNORECASE)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -205,7 +208,8 @@ def surroundings(page: Lines) -> list[bool]:
 
     A name alone does not leave out a part with the h1 or most of the dense text (nearly all of it
     for reader comments, which can be longer than the article), nor a part that holds an article
-    and is not plainly named as surroundings. If names would still leave out most of the dense text,
+    and is not plainly named as surroundings. Adverts and notices are left out even if they have most of
+    the text, once an article or text below its heading stands outside all named parts. If names would still leave out most of the dense text,
     as where every paragraph is some-widget, only the plain ones count.
     """
     lines = [i for i, part in enumerate(page.of) if not page.outside[part]]
@@ -214,16 +218,25 @@ def surroundings(page: Lines) -> list[bool]:
     dense = dense_lines(page, lines)
     held, headings = text_held(page, dense), with_inner(page.parents, page.heading)
     articles = with_inner(page.parents, [a and not o for a, o in zip(page.article, page.outside)])
+    free = [not out and not name for out, name in zip(page.outside, page.named)]
+    for i in range(1, len(free)):
+        free[i] = free[i] and free[page.parents[i]]
+    beside = [i for i in lines if free[page.of[i]]]
+    article_beside = len(beside) > 1 or any(page.article[page.of[i]] for i in beside)
+    adverts = [article_beside and bool(ADVERT.search(name)) for name in page.named]
     for plain_only in (False, True):
         left_out = page.outside[:]
         for i, name in enumerate(page.named):
             if name and not left_out[i] and not headings[i]:
                 plain = PLAINLY_SURROUNDING.search(name)
                 most = 0.9 if READERS.search(name) else 0.5
-                left_out[i] = held[i] <= most * held[0] and bool(
+                left_out[i] = adverts[i] or held[i] <= most * held[0] and bool(
                     plain or not plain_only and articles[i] == page.article[i])
             left_out[i] |= left_out[page.parents[i]]
-        if 2 * sum(len(page.texts[i]) for i in dense if not left_out[page.of[i]]) >= held[0]:
+            adverts[i] |= adverts[page.parents[i]]
+        without = [i for i in dense if not adverts[page.of[i]]]
+        if 2 * sum(len(page.texts[i]) for i in without if not left_out[page.of[i]]) >= sum(
+                len(page.texts[i]) for i in without):
             break
     return left_out
 

@@ -16,6 +16,9 @@ TEXT = " ".join(["The river rose & fell twice that year. Nobody was hurt."] * 3)
     f"<script>var a='</p>';</script><div class=cookie-notice>We use cookies.</div><main><h1>Flood</h1>{STORY}"
     "<form>Your name <input></form></main><aside>Read more</aside>",
     f"<body><div class='ad'>Buy now</div><h1>Flood</h1>{STORY}",
+    f"<div class='ad'><p>{'Buy two and get three. ' * 60}</p></div><article><h1>Flood</h1>{STORY}</article>",
+    f"<h1>Flood</h1>{STORY}<div id=promo-box>{'Buy two and get three. ' * 60}</div>",
+    f"<div class='sponsored'><div>{'<p>Buy two and get three.</p>' * 60}</div></div><h1>Flood</h1>{STORY}",
 ])
 def test_only_the_article_is_left(page):
     assert html_text.main_text(page) == "Flood " + TEXT
@@ -25,6 +28,7 @@ def test_only_the_article_is_left(page):
     f"<div class='content with-sidebar'><h1>Flood</h1>{STORY}<div class=sidebar><p>Most read</p></div></div>",
     f"<h1>Flood</h1><div class=no-sidebar>{STORY}</div>",
     f"<h1>Flood</h1><div id=share-page>{STORY}</div>",
+    f"<h1>Flood</h1><div class='ads-free'>{STORY}</div>",
     f"<article class='post header-image'><div class=post-header><h1>Flood</h1></div>{STORY}</article>",
     "<h1>Flood</h1>" + STORY.replace("<p>", "<div class='text-widget'><p>").replace("</p>", "</p></div>"),
     f"<h1>Flood</h1>{STORY}<div class=comments>{STORY}{STORY}</div>",
