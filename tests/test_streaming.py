@@ -1,11 +1,15 @@
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from bramble.operators.workouts import personal_bests
 from bramble.plans import workout_streams as S
 from bramble.plans import workout_streams_sql as Q
+from bramble.plans.workouts import run_finished_sets_to_records
 from tests.oracle import assert_same, duck_rows, duckdb_over, spark_rows
 
 CASES = [
@@ -96,3 +100,65 @@ def test_repeated_event_changes_nothing(spark):
     out = tempfile.mkdtemp(prefix="bramble-out-")
     got = spark_rows(S.run_session_state(spark, feed, out, max_files_per_trigger=1))
     assert got == [(5, 1, "Squat", 1, 100, 500)]
+
+
+EVENT_SCHEMA = ("user_id long, session_id long, seq long, ts timestamp, action string, exercise string, "
+                "set_id long, weight string, reps string")
+
+
+def _deliver(spark, feed, *events):
+    """Append one file of events (session, seq, action, exercise, set, weight) made up for the test."""
+    start = dt.datetime(2024, 3, 1, 9)
+    rows = [(1, session, seq, start + dt.timedelta(seconds=seq), action, exercise, set_id, weight, weight and "5")
+            for session, seq, action, exercise, set_id, weight in events]
+    spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+
+
+def test_session_delivered_again_after_its_state_expired(spark):
+    feed, out = tempfile.mkdtemp(prefix="bramble-feed-"), tempfile.mkdtemp(prefix="bramble-out-")
+    session = [(5, 1, "start", None, None, None), (5, 2, "add", "Squat", 1, "100"), (5, 3, "toggle", "Squat", 1, None),
+               (5, 4, "finish", None, None, None)]
+    _deliver(spark, feed, *session)
+    once = spark_rows(S.run_session_state(spark, feed, out))
+    # a new checkpoint knows nothing of the session any more, as after the timeout
+    os.rename(os.path.join(out, "checkpoint"), os.path.join(out, "old-checkpoint"))
+    again = tempfile.mkdtemp(prefix="bramble-feed-")
+    _deliver(spark, again, *((8, *e[1:]) for e in session))
+    S.run_session_state(spark, again, out)
+    _deliver(spark, again, *session)
+    assert once == [(5, 1, "Squat", 1, 100, 500)]
+    assert sorted(spark_rows(S.run_session_state(spark, again, out))) == [*once, (8, 1, "Squat", 1, 100, 500)]
+
+
+def test_personal_bests_after_any_arrival_order_and_a_stop(spark, sf0001):
+    records, exercises = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("records", "exercises"))
+    before = {(r["user_id"], r["exercise_name"]): r["max_weight"] for r in personal_bests(records, exercises).collect()}
+    added = run_finished_sets_to_records(spark, sf0001, tempfile.mkdtemp(prefix="bramble-lake-"))
+    after = {(r["user_id"], r["exercise_name"]): r["max_weight"]
+             for r in personal_bests(records.unionByName(added), exercises).collect()}
+    want = {k: (before.get(k), w, k not in before or w > before[k]) for k, w in after.items()}
+    assert sum(v[2] for v in want.values()) > 5
+
+    _, files = _land_in_parts(spark, sf0001, 3)
+    feed, out = tempfile.mkdtemp(prefix="bramble-feed-"), tempfile.mkdtemp(prefix="bramble-out-")
+    _copy_into(spark, files[2], feed)
+    S.run_personal_bests(spark, feed, records, exercises, out, max_files_per_trigger=1)
+    for file in (files[0], files[1], files[0]):
+        _copy_into(spark, file, feed)
+    got = S.run_personal_bests(spark, feed, records, exercises, out, max_files_per_trigger=1).collect()
+    assert {(r["user_id"], r["exercise_name"]): tuple(r)[2:] for r in got} == want and len(got) == len(want)
+
+
+def test_a_best_is_taken_back_when_its_set_is_corrected(spark):
+    exercises = spark.createDataFrame([(1, "Squat"), (2, "Press")], "e_exerciseId int, e_itemName string")
+    records = spark.createDataFrame([(1, 1, Decimal(90))], "r_userId long, r_exerciseId int, r_weight decimal(5,2)")
+    feed, out = tempfile.mkdtemp(prefix="bramble-feed-"), tempfile.mkdtemp(prefix="bramble-out-")
+    bests = lambda: {r["exercise_name"]: (r["best_before"], r["max_weight"], r["improved"]) for r in
+                     S.run_personal_bests(spark, feed, records, exercises, out).collect()}
+    _deliver(spark, feed, (5, 2, "add", "Squat", 1, "100"), (5, 3, "toggle", "Squat", 1, None),
+             (5, 4, "add", "Press", 2, "40"), (5, 5, "toggle", "Press", 2, None), (5, 9, "finish", None, None, None))
+    assert bests() == {"Squat": (90, 100, True), "Press": (None, 40, True)}
+    _deliver(spark, feed, (5, 6, "edit", "Squat", 1, "95"), (5, 7, "delete", "Press", 2, None))
+    assert bests() == {"Squat": (90, 95, True)}
+    _deliver(spark, feed, (5, 8, "toggle", "Squat", 1, None))
+    assert bests() == {"Squat": (90, 90, False)}
