@@ -70,6 +70,23 @@ def personal_bests(records: DataFrame, exercises: DataFrame, user_id: int | None
     return best.withColumn("position", F.row_number().over(w).cast("int"))
 
 
+def log_book(records: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Per user, exercise and day the sets, reps, heaviest weight and volume, and whether the day set a record.
+
+    A record exceeds the best of all earlier days; an equal weight is none. Sets are added up per day
+    before the window, which then sees one row per day a user trained an exercise.
+    """
+    j = records.join(exercises, records.r_exerciseId == exercises.e_exerciseId)
+    days = j.groupBy(F.col("r_userId").alias("user_id"), F.col("e_itemName").alias("exercise_name"),
+                     F.col("r_logDate").alias("log_date")).agg(
+        F.count(F.lit(1)).alias("sets"), F.sum("r_reps").alias("reps"), F.max("r_weight").alias("max_weight"),
+        F.sum(F.col("r_weight") * F.col("r_reps")).cast("decimal(26,2)").alias("volume"))
+    earlier = Window.partitionBy("user_id", "exercise_name").orderBy("log_date")
+    best = F.max("max_weight").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return days.withColumn("previous_date", F.lag("log_date").over(earlier)).withColumn("best_before", best) \
+        .withColumn("is_record", F.coalesce(F.col("max_weight") > F.col("best_before"), F.lit(True)))
+
+
 # Plans ---------------------------------------------------------------------------------
 
 def add_to_plans(plans: DataFrame, additions: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ def predictions_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return ev.predictions_quality_check(_pred(spark, tables_dir))
 
 
+def paired_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.paired_comparison(_pred(spark, tables_dir))
+
+
 _DISTINCT = "SELECT DISTINCT model, split, row_id, label, prediction FROM model_predictions"
 
 CONFUSION_MATRIX_SQL = f"""
@@ -103,3 +107,13 @@ SELECT model, g.split, rows::BIGINT AS rows, distinct_rows::BIGINT AS distinct_r
        (s.ids - distinct_rows)::BIGINT AS row_ids_missing
 FROM g JOIN s USING (split)
 """
+
+PAIRED_MODEL_COMPARISON_SQL = f"""
+WITH p AS (SELECT *, coalesce(prediction = label, false) AS ok FROM ({_DISTINCT}))
+SELECT a.split, a.model AS model_a, b.model AS model_b, count(*) AS n, count_if(a.ok AND b.ok)::BIGINT AS both_right,
+       count_if(a.ok AND NOT b.ok)::BIGINT AS only_a_right, count_if(b.ok AND NOT a.ok)::BIGINT AS only_b_right,
+       count_if(NOT a.ok AND NOT b.ok)::BIGINT AS both_wrong,
+       count_if(a.prediction = b.prediction)::BIGINT AS same_prediction,
+       (count_if(a.ok AND NOT b.ok) - count_if(b.ok AND NOT a.ok))::DOUBLE / count(*) AS accuracy_gap
+FROM p a JOIN p b ON a.split = b.split AND a.row_id = b.row_id AND a.model < b.model GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bramble.functions.text import blank_to_null
+from bramble.functions.text import blank_to_null, label_missing
 from bramble.operators import aggregates as agg
 from bramble.operators.cleaning import (AGE_LABELS, CLEAN_COLUMNS, RAW_SURVEY_COLUMNS,
                                         clean_survey, country_region, flag_region,
@@ -22,7 +22,7 @@ from bramble.operators.filters import (drop_invalid_rows, facet_filter, linked_f
 from bramble.operators.ordering import (priority_order, range_label_key, small_positions,
                                         top_k)
 from bramble.operators.profile import missing_rates, profile_schema, top_values
-from bramble.session import scratch_path
+from bramble.session import durable, scratch_path
 from bramble.sources.files import all_text_schema, read_csv, read_csv_folder, write_csv, write_parquet
 from bramble.sources.tables import read_table
 
@@ -53,15 +53,25 @@ def survey_folder_ingest(spark: SparkSession, folder: str, file_col: str = "sour
     return read_survey_raw(df, keep=[file_col])
 
 
+def survey_csv_import(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """One CSV export as the raw table: the 27 columns as text, filled by their names in the header.
+
+    The order of the columns in the file does not matter; a header that lacks one fails. Missing-value
+    tokens become NULL, all other cells stay as they are, line breaks inside quotes included
+    (without ``multiline`` a large file is read by several tasks, but may hold no such breaks).
+    """
+    return read_survey_raw(read_csv(spark, path, multiline=multiline))
+
+
 def survey_export(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                   renamed: Mapping[str, str] | None = None, numeric: Sequence[str] = (),
                   multiline: bool = True) -> DataFrame:
     """One CSV export as text, stripped, with blank and missing-value tokens as NULL.
 
     Rows without a number in one of the ``numeric`` columns are dropped; then the wanted
-    ``columns`` are kept and ``renamed``. A file with other columns than an export has fails.
+    ``columns`` are kept and ``renamed``.
     """
-    raw = read_survey_raw(read_csv(spark, path, all_text_schema(RAW_SURVEY_COLUMNS), multiline))
+    raw = survey_csv_import(spark, path, multiline)
     rows = drop_invalid_rows(raw.select(*[blank_to_null(c).alias(c) for c in raw.columns]), numeric)
     return rename_columns(select_columns(rows, columns), renamed or {})
 
@@ -131,7 +141,8 @@ def survey_facet_filter(spark: SparkSession, tables_dir: str, year: int | None =
                         region: Sequence[str] = (), gender: Sequence[str] = (),
                         age_bin: Sequence[str] = tuple(AGE_LABELS), company_size: Sequence[str] = (),
                         remote_work: Sequence[str] = ()) -> DataFrame:
-    return facet_filter(survey_clean(spark, tables_dir), year=year, lists={
+    # The rules of the cleaner and of the filter together are too long for one compiled stage.
+    return facet_filter(durable(survey_clean(spark, tables_dir)), year=year, lists={
         "region": region, "gender": gender, "age_bin": age_bin,
         "company_size": company_size, "remote_work": remote_work})
 
@@ -233,11 +244,11 @@ def survey_dashboard(spark: SparkSession, tables_dir: str, year: int | None = 20
 
     Facet filters apply to every panel; the linked selections (clicked age bin, country and
     region) apply to all panels except the treatment-by-age, region-rate and country panels.
-    The cleaned, facet-filtered rows feed every panel; each panel is one small aggregation.
+    The answers are cleaned and stored once; each panel is one small aggregation of the stored rows.
     """
     lists = {"age_bin": list(AGE_LABELS)} if lists is None else lists
     selections = {"age_bin": None, "country": None, "region": None} if selections is None else selections
-    base = facet_filter(survey_clean(spark, tables_dir), year=year, lists=lists)
+    base = facet_filter(durable(survey_clean(spark, tables_dir)), year=year, lists=lists)
     linked = linked_filter(base, selections)
 
     def long(df: DataFrame, panel: str, g1: str | None, g2: str | None, measures: list[str]) -> DataFrame:
@@ -286,3 +297,55 @@ def survey_dashboard(spark: SparkSession, tables_dir: str, year: int | None = 20
         out = out.unionByName(p)
     return out
 
+
+
+def survey_rate_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the clean survey for every combination of the dashboard's filters, as a stored table.
+
+    One row per subset of ``FACETS`` (dims) and observed combination of its values; NULL answers show
+    as <missing>, and filters outside the subset are NULL. Any filtered headline figure can be read
+    from it with ``kpis_from_cube``. The answers are read once: they are counted per combination of all
+    six filters, and the 64 subsets add up these counts.
+    """
+    counts = {"treatment_yes": "treatment", "benefits_yes": "benefits", "family_history_yes": "family_history"}
+    finest = durable(survey_clean(spark, tables_dir).groupBy(*[label_missing(c).alias(c) for c in FACETS]).agg(
+        F.count(F.lit(1)).alias("n"), *[agg.yes_count(c).alias(name) for name, c in counts.items()]))
+    dims = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in FACETS])
+    cube = finest.cube(*FACETS).agg(dims.alias("dims"), *[F.sum(c).alias(c) for c in ("n", *counts)])
+    return durable(cube.select("dims", *FACETS, "n", *counts, agg.pct(F.col("treatment_yes"), F.col("n"))
+                               .alias("treatment_rate")))
+
+
+def kpis_from_cube(cube: DataFrame, **filters: Sequence[str]) -> DataFrame:
+    """The headline figures under the given filters (lists of texts by facet), read from the cube."""
+    chosen = {c: values for c, values in filters.items() if values}
+    rows = cube.where(F.col("dims") == ",".join(c for c in FACETS if c in chosen))
+    for c, values in chosen.items():
+        rows = rows.where(F.col(c).isin(*values))
+    rates = {f"{c}_rate": agg.pct(F.sum(f"{c}_yes"), F.sum("n")) for c in ("treatment", "benefits", "family_history")}
+    return rows.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), *[rate.alias(name) for name, rate in rates.items()])
+
+
+def treatment_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each factor of the survey goes along with treatment, by chi-square.
+
+    All factors are counted in one pass, stacked as (factor, level). strength is the square root of
+    chi_square / n, between 0 and 1; both are NULL for a factor with one level or with one outcome only.
+    """
+    factors = [c for c in CLEAN_COLUMNS if c not in ("age", "treatment")]
+    rows = survey_clean(spark, tables_dir).select(
+        (F.col("treatment").eqNullSafe("Yes")).cast("int").alias("treated"),
+        *[label_missing(c).alias(c) for c in factors])
+    levels = rows.unpivot("treated", factors, "factor", "level").groupBy("factor", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("treated").alias("yes"))
+    whole = Window.partitionBy("factor")
+    share = F.sum("yes").over(whole) / F.sum("n").over(whole)
+    expected = F.col("n") * F.col("share")
+    square = F.pow(F.col("yes") - expected, 2)
+    tested = levels.withColumn("share", share).groupBy("factor").agg(
+        F.count(F.lit(1)).alias("levels"), F.sum("n").alias("n"),
+        F.sum(F.try_divide(square, expected) + F.try_divide(square, F.col("n") - expected)).alias("chi_square"))
+    tested = tested.withColumn("chi_square", F.when(F.col("levels") > 1, F.col("chi_square"))) \
+        .withColumn("strength", F.sqrt(F.col("chi_square") / F.col("n")))
+    return small_positions(tested, [F.col("strength").desc_nulls_last(), F.col("factor").asc()], "rank") \
+        .select("factor", "levels", "chi_square", "strength", F.col("rank").cast("int"))

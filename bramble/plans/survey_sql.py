@@ -280,3 +280,14 @@ SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY
     CASE WHEN facet = 'year' THEN num WHEN facet IN ('age_bin', 'company_size') THEN {_RANGE_KEY} ELSE 0 END ASC NULLS LAST,
     value) AS INTEGER) AS position
 FROM v""")
+
+_FACETS = ["year", "region", "gender", "age_bin", "company_size", "remote_work"]
+SURVEY_RATE_CUBE_SQL = _from_clean(f"""
+, f AS (SELECT {', '.join(f"coalesce(CAST({c} AS VARCHAR), '<missing>') AS {c}" for c in _FACETS)},
+               treatment, benefits, family_history FROM clean)
+SELECT concat_ws(',', {', '.join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _FACETS)}) AS dims,
+       {', '.join(_FACETS)}, count(*) AS n, count(*) FILTER (WHERE treatment = 'Yes') AS treatment_yes,
+       count(*) FILTER (WHERE benefits = 'Yes') AS benefits_yes,
+       count(*) FILTER (WHERE family_history = 'Yes') AS family_history_yes,
+       100.0 * count(*) FILTER (WHERE treatment = 'Yes') / count(*) AS treatment_rate
+FROM f GROUP BY CUBE ({', '.join(_FACETS)})""".lstrip())

@@ -45,6 +45,10 @@ def personal_bests(spark: SparkSession, tables_dir: str, user_id: int | None = N
     return W.personal_bests(_t(spark, tables_dir, "records"), _t(spark, tables_dir, "exercises"), user_id)
 
 
+def training_log_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.log_book(_t(spark, tables_dir, "records"), _t(spark, tables_dir, "exercises"))
+
+
 def records_fetch(spark: SparkSession, tables_dir: str,
                   columns: Sequence[str] = ("r_logId", "r_exerciseId", "r_weight", "r_reps"),
                   conditions: Mapping[str, object] | None = None) -> DataFrame:

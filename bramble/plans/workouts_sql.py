@@ -131,3 +131,14 @@ SELECT user_id, count(*) AS sessions, CAST(sum(volume) AS BIGINT) AS total_volum
        CAST(sum(duration_sec) AS BIGINT) AS total_duration_sec, CAST(sum(rest_sec) AS BIGINT) AS total_rest_sec,
        CAST(sum(active_sec) AS BIGINT) AS total_active_sec, min(finish_ts) AS first_finish, max(finish_ts) AS last_finish
 FROM s1 GROUP BY user_id"""
+
+TRAINING_LOG_BOOK_SQL = """
+WITH d AS (SELECT r_userId AS user_id, e_itemName AS exercise_name, r_logDate AS log_date, count(*) AS sets,
+                  CAST(sum(r_reps) AS BIGINT) AS reps, max(r_weight) AS max_weight,
+                  CAST(sum(r_weight * r_reps) AS DECIMAL(26,2)) AS volume
+           FROM records JOIN exercises ON r_exerciseId = e_exerciseId GROUP BY ALL)
+SELECT *, best_before IS NULL OR max_weight > best_before AS is_record
+FROM (SELECT d.*, (SELECT max(log_date) FROM d p WHERE p.user_id = d.user_id AND p.exercise_name = d.exercise_name
+                     AND p.log_date < d.log_date) AS previous_date,
+             (SELECT max(max_weight) FROM d p WHERE p.user_id = d.user_id AND p.exercise_name = d.exercise_name
+                AND p.log_date < d.log_date) AS best_before FROM d)"""

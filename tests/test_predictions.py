@@ -10,6 +10,7 @@ CASES = [
     (P.compare_models, P.COMPARE_MODELS_SQL),
     (P.accuracy_by_split, P.ACCURACY_BY_SPLIT_SQL),
     (P.predictions_quality_check, P.PREDICTIONS_QUALITY_CHECK_SQL),
+    (P.paired_model_comparison, P.PAIRED_MODEL_COMPARISON_SQL),
 ]
 
 

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ CASES = [
     (S.country_treatment_rates, Q.COUNTRY_TREATMENT_RATES_SQL),
     (S.top_countries_by_respondents, Q.TOP_COUNTRIES_BY_RESPONDENTS_SQL),
     (S.facet_values, Q.FACET_VALUES_SQL),
+    (S.survey_rate_cube, Q.SURVEY_RATE_CUBE_SQL),
 ]
 
 
@@ -95,3 +97,56 @@ def test_prepare_job(spark, sf0001, tmp_path):
     assert out.columns[0] == "year" and len(out.columns) == 14
     assert out.where(F.col("year").isNull()).count() == 0
     assert out.where(F.col("gender").isNull()).count() == 0
+
+
+def test_filtered_figures_from_the_cube(spark, sf0001):
+    from bramble.operators.aggregates import kpis
+    cube = S.survey_rate_cube(spark, sf0001)
+    figures = {"treatment_rate": "treatment", "benefits_rate": "benefits", "family_history_rate": "family_history"}
+    for filters in ({}, {"gender": ["Male", "Female"]}, {"year": ["2014"], "region": ["Europe"], "gender": []},
+                    {"region": ["nowhere"]}):
+        rows = S.survey_clean(spark, sf0001)
+        for c, values in filters.items():
+            rows = rows.where(F.col(c).cast("string").isin(*values)) if values else rows
+        assert S.kpis_from_cube(cube, **filters).collect() == kpis(rows, figures).collect()
+
+
+def test_associations_by_hand(spark, sf0001):
+    rows = S.survey_clean(spark, sf0001).toPandas()
+    yes = (rows["treatment"] == "Yes").to_numpy()
+    got = {r["factor"]: r for r in S.treatment_associations(spark, sf0001).collect()}
+    assert len(got) == 17
+    for factor, r in got.items():
+        levels = rows[factor].astype(object).where(rows[factor].notna(), None)
+        chi = 0.0
+        for level in set(levels):
+            inside = np.array([v == level for v in levels])
+            for outcome in (yes, ~yes):
+                expected = inside.sum() * outcome.sum() / len(rows)
+                chi += ((inside & outcome).sum() - expected) ** 2 / expected
+        assert r["levels"] == len(set(levels)) and r["chi_square"] == pytest.approx(chi)
+        assert r["strength"] == pytest.approx((chi / len(rows)) ** 0.5)
+    assert [r["rank"] for r in sorted(got.values(), key=lambda r: (-r["strength"], r["factor"]))] == list(range(1, 18))
+
+
+def test_dashboard_shows_the_panels_of_the_single_queries(spark, sf0001):
+    everyone = S.survey_dashboard(spark, sf0001, year=None, lists={}).collect()
+    shown = {(r["panel"], r["group_1"], r["group_2"], r["measure"]): r["value"] for r in everyone}
+    assert len(shown) == len(everyone)
+    panels = [("kpis", S.survey_kpis, [], {"n": "n", "treatment_rate": "treatment_rate"}),
+              ("treatment_by_age_gender", S.treatment_rate_by_age_gender, ["age_bin", "gender"], {"rate": "rate"}),
+              ("benefits_shares", S.benefits_shares, ["benefits"], {"count": "count", "pct": "pct"}),
+              ("remote_work_shares", S.remote_work_shares, ["remote_work"], {"pct": "pct"}),
+              ("interference_among_treated", S.interference_among_treated, ["work_interfere"], {"pct": "pct"}),
+              ("yes_share_by_gender", S.yes_share_by_gender, ["gender", "metric"], {"count": "count"}),
+              ("age_box", S.age_box_stats, ["gender"], {"median": "median", "max_v": "max_age"}),
+              ("support_by_region", S.support_rates_by_region, ["region"], {"seek_yes": "seek_yes"}),
+              ("benefits_treatment", S.benefits_treatment_counts, ["benefits", "treatment"], {"count": "count"}),
+              ("region_support_matrix", S.region_support_matrix, ["region", "metric"], {"rate": "rate"}),
+              ("country_map", S.country_treatment_rates, ["country"], {"n": "n", "treatment_rate": "treatment_rate"}),
+              ("top_countries", S.top_countries_by_respondents, ["country", "position"], {"n": "n"})]
+    for panel, query, groups, measures in panels:
+        for row in query(spark, sf0001).collect():
+            key = [None if row[g] is None else str(row[g]) for g in groups] + [None] * (2 - len(groups))
+            for measure, column in measures.items():
+                assert shown[panel, *key, measure] == pytest.approx(float(row[column])), (panel, key)

@@ -11,6 +11,7 @@ CASES = [
     (P.exercises_by_body_part, Q.EXERCISES_BY_BODY_PART_SQL),
     (P.exercises_in_body_parts, Q.EXERCISES_IN_BODY_PARTS_SQL),
     (P.personal_bests, Q.PERSONAL_BESTS_SQL),
+    (P.training_log_book, Q.TRAINING_LOG_BOOK_SQL),
     (P.records_fetch, Q.RECORDS_FETCH_SQL),
     (P.current_sets, Q.CURRENT_SETS_SQL),
     (P.exercise_summary, Q.EXERCISE_SUMMARY_SQL),
