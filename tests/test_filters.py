@@ -46,6 +46,9 @@ def test_survey_export_reads_one_file(spark, tmp_path):
     got = survey_export(spark, str(path), ["Country", "Age"], {"Country": "country"}, ["Age"])
     assert got.columns == ["country", "Age"]
     assert sorted(map(tuple, got.collect()), key=str) == [("France", "37"), (None, "41")]
+    by_name = [",".join(reversed(text.split(","))) for text in (",".join(RAW_SURVEY_COLUMNS), line(Age="37", Country="Spain"))]
+    path.write_text("\n".join(by_name) + "\n")
+    assert survey_export(spark, str(path), ["Country", "Age"]).collect() == [("Spain", "37")]
     path.write_text("Age,Country\n37,France\n")
-    with pytest.raises(Exception, match="CSV header"):
+    with pytest.raises(Exception, match="missing required columns"):
         survey_export(spark, str(path)).collect()
