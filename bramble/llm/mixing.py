@@ -120,19 +120,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, most: f
 def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float, most: float,
                     text: str = "text", source: str = "source") -> DataFrame:
     """The mix itself, with the columns of ``docs``: documents left out are gone, repeated ones
-    come once per pass, and the one at the cut of its source ends after the words taken.
+    come once per pass. All texts are whole: the document at the cut of its source comes once more if
+    at least half of it was taken, so a source misses its target by half of that document at most.
 
     A document without words adds nothing to any budget and is kept once.
     """
     mixed = mix_sources(docs, weights, share, most, word_count(text), source,
                         F.xxhash64("doc_id", text))
-    whole = F.expr("if(size = 0, 1, taken div greatest(size, 1))")
-    rest = F.expr("if(size = 0, 0, taken % greatest(size, 1))")
-    parts = F.concat(F.array_repeat(F.lit(0).cast("long"), whole.cast("int")),
-                     F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    pieces = F.regexp_extract_all(F.col(f"doc.{text}"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    cut = F.when(F.col("words") == 0, F.col(f"doc.{text}")).otherwise(
-        F.array_join(F.slice(pieces, 1, F.col("words").cast("int")), ""))
-    return (mixed.select("doc", F.explode(parts).alias("words"))
-            .select(*(cut.alias(c) if c == text else F.col(f"doc.`{c}`").alias(c)
-                      for c in docs.columns)))
+    copies = F.expr("if(size = 0, 1, (2 * taken + size) div greatest(2 * size, 1))").cast("int")
+    return mixed.select(F.explode(F.array_repeat("doc", copies)).alias("doc")).select("doc.*")

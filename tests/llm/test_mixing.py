@@ -40,17 +40,22 @@ def test_targets_and_takes(spark):
     assert key(again.collect()) == key(mixed.collect())
 
 
-def test_mixed_documents_hold_the_words_taken(spark):
+def test_mixed_documents_are_whole_and_near_their_targets(spark):
     docs = documents.table(spark)
     out = mixing.mixed_documents(docs, (3, 1, 2), 1.5, 2)
     assert out.columns == docs.columns
-    sizes, got = defaultdict(int), defaultdict(int)
+    words = lambda r: len((r.text or "").encode().split())
+    given, taken = Counter(docs.collect()), Counter(out.collect())
+    assert not taken.keys() - given.keys()
+    assert all(n <= 2 * given[r] for r, n in taken.items())
+    sizes, got, longest = defaultdict(int), defaultdict(int), defaultdict(int)
     for r in docs.collect():
-        sizes[r.source] += len((r.text or "").encode().split())
+        sizes[r.source] += words(r)
+        longest[r.source] = max(longest[r.source], words(r))
     for r in out.collect():
-        got[r.source] += len((r.text or "").encode().split())
+        got[r.source] += words(r)
     want = brute_targets(sizes, (3, 1, 2), 1.5, 2)
-    assert all(abs(got[s] - want[s]) <= 3 for s in sizes)
+    assert all(abs(got[s] - want[s]) <= longest[s] / 2 + 3 for s in sizes)
 
 
 def test_empty_table_and_texts_without_words(spark):
