@@ -19,23 +19,12 @@ from pyspark.sql import functions as F
 
 from bramble.operators.workouts import personal_bests
 from bramble.sources.files import write_parquet
+from bramble.streaming.common import batches, newest
 
 BESTS_SCHEMA = ("user_id long, exercise_name string, best_before decimal(5,2), max_weight decimal(5,2), "
                 "improved boolean")
 
 
-def batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """What the batches have written to ``folder``, with the column batch."""
-    return spark.read.schema(f"{schema}, batch long").parquet(folder)
-
-
-def newest(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that the last batch with this key wrote. There may be many per key, so they are
-    joined with the number of that batch and not sorted."""
-    last = rows.groupBy(key).agg(F.max("batch").alias("batch"))
-    return rows.join(last, [key, "batch"])
-
-
 def start_bests(records: DataFrame, exercises: DataFrame, out_dir: str) -> None:
     """Write the bests before the stream as its batch -1."""
     bests = personal_bests(records, exercises).select(

@@ -2,146 +2,83 @@
 one session (an idle gap replaces the Finish button). Totals per session: set count,
 heaviest weight and volume.
 
-Sessions are mergeable summaries, so a user's state is their list of sessions, not their
-events: a late event either extends a session, bridges two, or starts a new one. The stream
-writes an upsert log -- a row per new or changed session with the user's revision number,
-and a ``live = false`` row for a session start that a merge replaced -- which
-``compact_sessions`` folds into the current table. Nothing is dropped for lateness, so the
-final table over a whole feed is exact whatever the arrival order.
-
-Delivery repeats are recognised with the per-workout ranges of delivered event numbers
-(``bramble.streaming.common``); for that the state step sees every action of the feed, but
-only add events enter the totals. Work inside a group is vectorised per Arrow batch, so a
-user with a large share of the events costs one sort per batch, not a Python loop per event.
+Time is cut into ranges, and every task works on one user's events of one range, so a user with a
+large share of all events is spread over as many tasks as there are days in their history. Each
+micro-batch is stored, and the ranges that it touches are worked out again from all their events.
+Late events and repeated deliveries therefore lead to the same result as in order, at any age, and
+no state of old sessions has to be kept in memory for them.
+
+``current_sessions`` joins the parts of a session that crosses the border of a range. It orders the
+parts of a user, of which there can be no more than gaps fit into the time that the feed covers,
+however many events there are.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+import os
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bramble.operators.workouts import parse_set_values
-from bramble.streaming.common import add_to_ranges, interval_ms, unseen_mask
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("start_us", T.LongType()),
-    T.StructField("end_us", T.LongType()), T.StructField("n_sets", T.LongType()),
-    T.StructField("max_weight", T.LongType()), T.StructField("volume", T.LongType()),
-    T.StructField("rev", T.LongType()), T.StructField("live", T.BooleanType())])
-
-STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
-
-
-def sessionize(start: np.ndarray, end: np.ndarray, n: np.ndarray, mx: np.ndarray, vol: np.ndarray,
-               gap_us: int) -> np.ndarray:
-    """Merge session summaries (single events have start == end) whose time spans are at most
-    ``gap_us`` apart. Returns rows [start, end, n, max, volume] sorted by start."""
-    if len(start) == 0:
-        return np.empty((0, 5), dtype=np.int64)
-    order = np.argsort(start, kind="stable")
-    start, end, n, mx, vol = start[order], end[order], n[order], mx[order], vol[order]
-    reach = np.maximum.accumulate(end)
-    new = np.empty(len(start), dtype=bool)
-    new[0] = True
-    new[1:] = start[1:] - reach[:-1] > gap_us
-    grp = np.cumsum(new) - 1
-    k = grp[-1] + 1
-    out = np.empty((k, 5), dtype=np.int64)
-    out[:, 0] = start[new]
-    out[:, 1] = np.maximum.reduceat(end, np.flatnonzero(new))
-    out[:, 2] = np.add.reduceat(n, np.flatnonzero(new))
-    out[:, 3] = np.maximum.reduceat(mx, np.flatnonzero(new))
-    with np.errstate(over="ignore"):
-        out[:, 4] = np.add.reduceat(vol, np.flatnonzero(new))
-    return out
-
-
-def _new_adds(seen: dict, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Events of ``pdf`` not delivered before (recording them in ``seen``), restricted to adds."""
-    pdf = pdf.drop_duplicates(["session_id", "seq"])
-    keep = np.zeros(len(pdf), dtype=bool)
-    sids = pdf["session_id"].to_numpy(dtype=np.int64)
-    seqs = pdf["seq"].to_numpy(dtype=np.int64)
-    order = np.argsort(sids, kind="stable")
-    bounds = np.flatnonzero(np.diff(sids[order])) + 1
-    for idx in np.split(order, bounds):
-        if len(idx) == 0:
-            continue
-        key = str(int(sids[idx[0]]))
-        ranges = seen.get(key, [])
-        fresh = unseen_mask(ranges, seqs[idx])
-        keep[idx[fresh]] = True
-        seen[key] = add_to_ranges(ranges, seqs[idx[fresh]].tolist())
-    pdf = pdf[keep]
-    return pdf[pdf["action"] == "add"]
+from bramble.sources.files import write_parquet
+from bramble.streaming.common import batches, interval_ms, newest
+
+EVENTS = "user_id long, session_id long, seq long, ts_us long, weight long, reps long, range long"
+PARTS = "user_id long, range long, start_us long, end_us long, n_sets long, max_weight long, volume long"
+
+
+def sessions_of(rows: DataFrame, group: list[str], start: Column, end: Column, gap_us: int) -> DataFrame:
+    """``rows`` with the column session, which counts up within each group wherever more than
+    ``gap_us`` lie between the start of a row and the latest end before it."""
+    order = Window.partitionBy(*group).orderBy(start)
+    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = rows.withColumn("_new", F.when(start - reach > gap_us, 1).otherwise(0))
+    return marked.withColumn("session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+
+
+def sessions_update(out_dir: str, gap: str = "30 minutes", range_length: str = "1 day") -> Callable[[DataFrame, int], None]:
+    """The step for one micro-batch of events. A batch that is run again after a stop overwrites
+    what it wrote before. ``range_length`` may not be shorter than ``gap``."""
+    gap_us, range_us = interval_ms(gap) * 1000, interval_ms(range_length) * 1000
+    if range_us < gap_us:
+        raise ValueError(f"ranges of {range_length} are shorter than the gap of {gap}")
+    events_dir, parts_dir = os.path.join(out_dir, "events"), os.path.join(out_dir, "parts")
+
+    def update(events: DataFrame, batch: int) -> None:
+        spark = events.sparkSession
+        weight, reps = parse_set_values(F.col("weight"), F.col("reps"))
+        ts = F.unix_micros("ts")
+        adds = events.where(F.col("action") == "add").select(
+            "user_id", "session_id", "seq", ts.alias("ts_us"), weight.cast("long").alias("weight"),
+            reps.cast("long").alias("reps"), F.floor(ts / range_us).cast("long").alias("range"))
+        # in order of time, so that later batches skip the files and row groups of other ranges
+        write_parquet(adds.repartitionByRange("range", "user_id").sortWithinPartitions("range"),
+                      os.path.join(events_dir, f"batch={batch}"))
+        touched = spark.read.schema(EVENTS).parquet(os.path.join(events_dir, f"batch={batch}")) \
+            .select("user_id", "range").distinct()
+        # one number per range of the calendar, however many events there are
+        ranges = [r["range"] for r in touched.select("range").distinct().collect()]
+        stored = spark.read.schema(EVENTS).parquet(events_dir).where(F.col("range").isin(ranges)) \
+            .join(touched, ["user_id", "range"], "left_semi").dropDuplicates(["user_id", "range", "session_id", "seq"])
+        write_parquet(sessions_of(stored, ["user_id", "range"], F.col("ts_us"), F.col("ts_us"), gap_us)
+                      .groupBy("user_id", "range", "session").agg(
+            F.min("ts_us").alias("start_us"), F.max("ts_us").alias("end_us"), F.count(F.lit(1)).alias("n_sets"),
+            F.greatest(F.max("weight"), F.lit(0)).alias("max_weight"),
+            F.sum(F.col("weight") * F.col("reps")).alias("volume")).drop("session"),
+            os.path.join(parts_dir, f"batch={batch}"))
 
-
-def user_session_updates(gap_ms: int):
-    """The state function: merge new add events into the user's sessions, log the changes."""
-    gap_us = gap_ms * 1000
-
-    def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id = int(key[0])
-        st = json.loads(state.get[0]) if state.exists else {"rev": 0, "sessions": [], "seen": {}}
-        old = np.array(st["sessions"], dtype=np.int64).reshape(-1, 5)
-        cur = old
-        for pdf in pdfs:
-            adds = _new_adds(st["seen"], pdf)
-            if adds.empty:
-                continue
-            ts = adds["ts_us"].to_numpy(dtype=np.int64)
-            w = adds["w"].to_numpy(dtype=np.int64)
-            r = adds["r"].to_numpy(dtype=np.int64)
-            with np.errstate(over="ignore"):
-                vol = w * r
-            cur = sessionize(np.concatenate([cur[:, 0], ts]), np.concatenate([cur[:, 1], ts]),
-                             np.concatenate([cur[:, 2], np.ones(len(ts), dtype=np.int64)]),
-                             np.concatenate([cur[:, 3], np.maximum(w, 0)]),
-                             np.concatenate([cur[:, 4], vol]), gap_us)
-        old_rows = {tuple(r) for r in old.tolist()}
-        changed = [r for r in cur.tolist() if tuple(r) not in old_rows]
-        gone = set(old[:, 0].tolist()) - set(cur[:, 0].tolist())
-        if changed or gone:
-            st["rev"] += 1
-            rows = [[user_id, *r, st["rev"], True] for r in changed]
-            rows += [[user_id, s, s, 0, 0, 0, st["rev"], False] for s in sorted(gone)]
-            yield pd.DataFrame(rows, columns=LOG_SCHEMA.fieldNames()).astype(
-                {c: "int64" for c in LOG_SCHEMA.fieldNames() if c != "live"} | {"live": "bool"})
-        st["sessions"] = cur.tolist()
-        state.update((json.dumps(st),))
     return update
 
 
-def stream_session_log(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Streaming upsert log of per-user activity sessions (append output).
-
-    ``events`` is a streaming DataFrame of the whole event feed (every action, so that
-    repeats are recognised); only add events count towards the totals.
-    """
-    w, r = parse_set_values(F.col("weight"), F.col("reps"))
-    prepared = events.select("user_id", "session_id", "seq", "action",
-                             F.unix_micros("ts").alias("ts_us"), w.alias("w"), r.alias("r"))
-    return prepared.groupBy("user_id").applyInPandasWithState(
-        user_session_updates(interval_ms(gap)), LOG_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def compact_sessions(log: DataFrame) -> DataFrame:
-    """Current sessions from the upsert log: the latest revision of each (user, start), live only."""
-    latest = log.groupBy("user_id", "start_us").agg(
-        F.max_by(F.struct("end_us", "n_sets", "max_weight", "volume", "live"), "rev").alias("s"))
-    cur = latest.where(F.col("s.live"))
-    return cur.select(
-        "user_id", F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("s.end_us").alias("session_end"),
-        F.floor((F.col("s.end_us") - F.col("start_us")) / F.lit(1_000_000)).cast("bigint").alias("duration_sec"),
-        F.col("s.n_sets").alias("n_sets"), F.col("s.max_weight").alias("max_weight"),
-        F.col("s.volume").alias("volume"))
-
+def current_sessions(spark: SparkSession, out_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """All sessions after the last batch."""
+    parts = newest(batches(spark, os.path.join(out_dir, "parts"), PARTS), "user_id", "range")
+    whole = sessions_of(parts, ["user_id"], F.col("start_us"), F.col("end_us"), interval_ms(gap) * 1000) \
+        .groupBy("user_id", "session").agg(
+            F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"), F.sum("n_sets").alias("n_sets"),
+            F.max("max_weight").alias("max_weight"), F.sum("volume").alias("volume"))
+    return whole.select(
+        "user_id", F.timestamp_micros("start_us").alias("session_start"), F.timestamp_micros("end_us").alias("session_end"),
+        F.expr("(end_us - start_us) div 1000000").alias("duration_sec"), "n_sets", "max_weight", "volume")

@@ -162,3 +162,24 @@ def test_a_best_is_taken_back_when_its_set_is_corrected(spark):
     assert bests() == {"Squat": (90, 95, True)}
     _deliver(spark, feed, (5, 8, "toggle", "Squat", 1, None))
     assert bests() == {"Squat": (90, 90, False)}
+
+
+def test_activity_sessions_across_days_late_events_and_repeats(spark):
+    schema = "user_id long, session_id long, seq long, ts timestamp, action string, weight string, reps string"
+    feed, out = tempfile.mkdtemp(prefix="bramble-feed-"), tempfile.mkdtemp(prefix="bramble-out-")
+    midnight = dt.datetime(2024, 3, 2)
+
+    def sessions(*events):
+        rows = [(1, 7, seq, midnight + dt.timedelta(minutes=m), action, w, "2") for seq, m, action, w in events]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+        got = S.run_session_totals(spark, feed, out).collect()
+        return sorted(((r["session_start"] - midnight).total_seconds() // 60, r["duration_sec"] // 60, r["n_sets"],
+                       r["max_weight"], r["volume"]) for r in got)
+
+    # 20 minutes before midnight to 10 after it: one session over the border of two days
+    assert sessions((1, -20, "add", "50"), (2, 10, "add", "60"), (3, 11, "delete", None), (4, 65, "add", "x")) \
+        == [(-20, 30, 2, 60, 220), (65, 0, 1, 0, 0)]
+    # a late event bridges both sessions; exactly 30 minutes still belong together; one event comes again
+    assert sessions((5, 40, "add", "10"), (1, -20, "add", "50")) == [(-20, 85, 4, 60, 240)]
+    # an event that is no set changes nothing
+    assert sessions((6, 300, "finish", None)) == [(-20, 85, 4, 60, 240)]
