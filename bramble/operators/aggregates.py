@@ -64,6 +64,26 @@ def rate_matrix(df: DataFrame, key: str, metrics: Mapping[str, str],
     return long.select(key, F.element_at(label_map, F.col(metric_col)).alias(metric_col), value_col)
 
 
+def adjusted_rates(df: DataFrame, dimensions: Sequence[str], strata: Sequence[str], column: str,
+                   rate_name: str = "rate") -> DataFrame:
+    """Yes rates per value of each dimension, as observed and as if every group had the same mix of strata.
+
+    The adjusted rate averages a group's rate in each stratum with the stratum's share of all rows.
+    Strata without a row of the group are left out; coverage is the share of all rows in the others.
+    The rows are counted once for all dimensions, and only the counts are put together afterwards.
+    """
+    named = [label_missing(F.col(c).cast("string")).alias(c) for c in [*dimensions, *strata]]
+    counts = df.select(*named, (F.col(column).eqNullSafe("Yes")).cast("int").alias("_yes")) \
+        .unpivot([*strata, "_yes"], list(dimensions), "dimension", "value") \
+        .groupBy("dimension", "value", *strata).agg(F.count(F.lit(1)).alias("n"), F.sum("_yes").alias("yes"))
+    stratum = F.sum("n").over(Window.partitionBy("dimension", *strata))
+    total = F.sum("n").over(Window.partitionBy("dimension"))
+    return counts.withColumns({"_stratum": stratum, "_total": total}).groupBy("dimension", "value").agg(
+        F.sum("n").alias("n"), pct(F.sum("yes"), F.sum("n")).alias(rate_name),
+        pct(F.sum(F.col("_stratum") * F.col("yes") / F.col("n")), F.sum("_stratum")).alias("adjusted_rate"),
+        (F.sum("_stratum") / F.first("_total")).alias("coverage"))
+
+
 def category_shares(df: DataFrame, column: str, count_col: str = "count",
                     pct_col: str = "pct") -> DataFrame:
     """Count and percent of all rows per value (NULL as '<missing>')."""

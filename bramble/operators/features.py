@@ -94,8 +94,7 @@ def impute_mode(df: DataFrame, col: str, fit_on: DataFrame | None = None, flag:
 
 def median_value(df: DataFrame, col: str):
     """Exact median (mean of the two middle values for an even count); None when empty."""
-    q = exact_quantiles(df.select(F.lit(0).alias("_g"), col), "_g", col, [0.5]).collect()
-    return q[0]["q0"] if q else None
+    return exact_quantiles(df, [col], [0.5])[col][0]
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float = 0.25, seed: int = 42,

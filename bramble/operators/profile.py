@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bramble.functions.text import MISSING_LABEL
+from bramble.operators.quantiles import exact_quantiles
 
 
 def profile_schema(df: DataFrame) -> DataFrame:
@@ -65,16 +66,16 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     aggregate and the quartiles from ``exact_quantiles``, which never holds a column's
     distinct values in one task.
     """
-    from bramble.operators.quantiles import exact_quantiles
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
     ])).alias("_p")).select("_p.column_name", "_p.value").where(F.col("value").isNotNull())
     moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75]).drop("n")
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _ord int")
-    out = names.join(moments, "column_name", "left").join(qs, "column_name", "left")
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    names = df.sparkSession.createDataFrame([(c, *quartiles[c]) for c in columns],
+                                            "column_name string, q0 double, q1 double, q2 double")
+    out = names.join(moments, "column_name", "left")
     return out.select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
                       F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
                       F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")

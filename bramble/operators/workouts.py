@@ -87,6 +87,33 @@ def log_book(records: DataFrame, exercises: DataFrame) -> DataFrame:
         .withColumn("is_record", F.coalesce(F.col("max_weight") > F.col("best_before"), F.lit(True)))
 
 
+def training_balance(records: DataFrame, exercises: DataFrame, body_parts: DataFrame) -> DataFrame:
+    """Per user, month of training and body part: sets, volume, the part's share of the month's volume
+    and for how many months the part has been idle.
+
+    Every month lists all body parts, untrained ones with zeroes. idle_months is 0 for a part trained
+    in that month and NULL for one never trained before. Sets are added up per month before the windows.
+    """
+    sets = records.join(exercises, records.r_exerciseId == exercises.e_exerciseId) \
+        .join(body_parts, exercises.e_bId == body_parts.b_bId) \
+        .groupBy(F.col("r_userId").alias("user_id"), F.trunc("r_logDate", "month").alias("month"),
+                 F.col("b_bId").alias("body_part_id")).agg(
+            F.count(F.lit(1)).alias("sets"),
+            F.sum(F.col("r_weight") * F.col("r_reps")).cast("decimal(26,2)").alias("volume"))
+    parts = body_parts.select(F.col("b_bId").alias("body_part_id"), F.col("b_name").alias("body_part"))
+    # the result holds every body part for every month, so this makes no row that is not returned
+    all_parts = sets.select("user_id", "month").distinct().crossJoin(parts)
+    month = Window.partitionBy("user_id", "month")
+    history = Window.partitionBy("user_id", "body_part_id").orderBy("month")
+    trained = F.max(F.when(F.col("sets") > 0, F.col("month"))).over(history)
+    total = F.sum("volume").over(month).cast("double")
+    return all_parts.join(sets, ["user_id", "month", "body_part_id"], "left") \
+        .fillna({"sets": 0}).withColumn("volume", F.coalesce("volume", F.lit(0).cast("decimal(26,2)"))) \
+        .select("user_id", "month", "body_part_id", "body_part", "sets", "volume",
+                F.try_divide(100 * F.col("volume").cast("double"), total).alias("share"),
+                F.months_between("month", trained).cast("int").alias("idle_months"))
+
+
 # Plans ---------------------------------------------------------------------------------
 
 def add_to_plans(plans: DataFrame, additions: DataFrame) -> DataFrame:

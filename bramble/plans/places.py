@@ -21,6 +21,7 @@ from bramble.operators import geo as G
 from bramble.operators.filters import deleted_filter, name_filter, range_filter, type_filter
 from bramble.operators.ordering import paginate, positions, small_positions, top_k
 from bramble.session import durable
+from bramble.sources.mirror import sync_mirror
 from bramble.sources.pages import flatten_json_pages
 from bramble.sources.tables import read_table
 
@@ -401,3 +402,10 @@ def flatten_place_pages(pages: DataFrame, body_col: str = "body", keep: Sequence
     """Stored place-search responses (one JSON body per page) as one row per returned place,
     with the total the service reported; failed pages keep one row with ``ok = false``."""
     return flatten_json_pages(pages, PLACE_ITEM_SCHEMA, body_col, keep)
+
+
+def places_mirror_sync(spark: SparkSession, tables_dir: str, mirror_dir: str) -> DataFrame:
+    """Bring the local copy of the gazetteer under ``mirror_dir`` up to date with the places that are not
+    deleted. One row per changed place: id, change (insert, update, delete) and the columns that changed."""
+    places = read_table(spark, tables_dir, "places")
+    return sync_mirror(places.where(F.col("deleted_at").isNull()).drop("deleted_at"), mirror_dir, "id")

@@ -349,3 +349,9 @@ def treatment_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("strength", F.sqrt(F.col("chi_square") / F.col("n")))
     return small_positions(tested, [F.col("strength").desc_nulls_last(), F.col("factor").asc()], "rank") \
         .select("factor", "levels", "chi_square", "strength", F.col("rank").cast("int"))
+
+
+def survey_adjusted_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treatment rates of company sizes, countries, regions and years, compared at equal ages and genders."""
+    return agg.adjusted_rates(survey_clean(spark, tables_dir), ["company_size", "country", "region", "year"],
+                              ["age_bin", "gender"], "treatment", "treatment_rate")

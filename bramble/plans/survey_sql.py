@@ -291,3 +291,16 @@ SELECT concat_ws(',', {', '.join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" f
        count(*) FILTER (WHERE family_history = 'Yes') AS family_history_yes,
        100.0 * count(*) FILTER (WHERE treatment = 'Yes') / count(*) AS treatment_rate
 FROM f GROUP BY CUBE ({', '.join(_FACETS)})""".lstrip())
+
+SURVEY_ADJUSTED_RATES_SQL = f"""
+WITH c AS ({SURVEY_CLEAN_SQL}),
+r AS (SELECT coalesce(age_bin, '<missing>') || '/' || coalesce(gender, '<missing>') AS stratum, treatment,
+             unnest([{{'d': 'company_size', 'v': company_size}}, {{'d': 'country', 'v': country}},
+                     {{'d': 'region', 'v': region}}, {{'d': 'year', 'v': CAST(year AS VARCHAR)}}]) AS x FROM c),
+w AS (SELECT stratum, count(*) / 4 / (SELECT count(*) FROM c) AS weight FROM r GROUP BY stratum),
+g AS (SELECT x.d AS dimension, coalesce(x.v, '<missing>') AS value, stratum, count(*) AS n,
+             count(*) FILTER (treatment = 'Yes') AS yes FROM r GROUP BY ALL)
+SELECT dimension, value, CAST(sum(n) AS BIGINT) AS n, 100.0 * sum(yes) / sum(n) AS treatment_rate,
+       100.0 * sum(weight * yes / n) / sum(weight) AS adjusted_rate, sum(weight) AS coverage
+FROM g JOIN w USING (stratum) GROUP BY dimension, value
+"""

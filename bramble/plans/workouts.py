@@ -6,6 +6,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from bramble.operators import workouts as W
 from bramble.operators.constraints import check_constraints, clean_remainder
 from bramble.operators.filters import fetch
 from bramble.operators.ordering import positions
+from bramble.operators.suggestions import suggest_items
 from bramble.session import durable, scratch_path
 from bramble.sources.files import write_parquet
+from bramble.sources.sql_dump import import_dump
 from bramble.sources.tables import read_table
 
 LOG = logging.getLogger(__name__)
@@ -49,6 +52,26 @@ def training_log_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.log_book(_t(spark, tables_dir, "records"), _t(spark, tables_dir, "exercises"))
 
 
+def training_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.training_balance(*[_t(spark, tables_dir, name) for name in ("records", "exercises", "body_parts")])
+
+
+def exercise_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return suggest_items(_t(spark, tables_dir, "records"), _t(spark, tables_dir, "exercises"), k)
+
+
+def workout_dump_import(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame:
+    """Load a dump of the workout database into typed tables under ``out_dir``.
+
+    Returns every stored row as text: table_name, row_id (its first column) and cells (all columns).
+    """
+    tables = import_dump(spark, dump_path, out_dir)
+    text = [table.select(F.lit(name).alias("table_name"), F.col(table.columns[0]).cast("string").alias("row_id"),
+                         F.array(*[F.col(c).cast("string") for c in table.columns]).alias("cells"))
+            for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, text)
+
+
 def records_fetch(spark: SparkSession, tables_dir: str,
                   columns: Sequence[str] = ("r_logId", "r_exerciseId", "r_weight", "r_reps"),
                   conditions: Mapping[str, object] | None = None) -> DataFrame:

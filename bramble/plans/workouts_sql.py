@@ -26,6 +26,34 @@ SELECT user_id, exercise_name, max_weight,
 FROM b
 """
 
+TRAINING_BALANCE_SQL = """
+WITH j AS (SELECT r_userId AS user_id, CAST(date_trunc('month', r_logDate) AS DATE) AS month, b_bId, r_weight * r_reps AS v
+           FROM records JOIN exercises ON r_exerciseId = e_exerciseId JOIN body_parts ON e_bId = b_bId),
+g AS (SELECT m.user_id, m.month, b.b_bId AS body_part_id, b.b_name AS body_part,
+             (SELECT count(*) FROM j WHERE (j.user_id, j.month, j.b_bId) = (m.user_id, m.month, b.b_bId)) AS sets,
+             (SELECT coalesce(sum(v), 0) FROM j WHERE (j.user_id, j.month, j.b_bId) = (m.user_id, m.month, b.b_bId)) AS volume,
+             (SELECT sum(v) FROM j WHERE (j.user_id, j.month) = (m.user_id, m.month)) AS total,
+             (SELECT max(month) FROM j WHERE j.user_id = m.user_id AND j.b_bId = b.b_bId AND j.month <= m.month) AS last
+      FROM (SELECT DISTINCT user_id, month FROM j) m, body_parts b)
+SELECT user_id, month, body_part_id, body_part, sets, volume,
+       CASE WHEN total <> 0 THEN 100 * CAST(volume AS DOUBLE) / CAST(total AS DOUBLE) END AS share,
+       CAST(date_diff('month', last, month) AS INTEGER) AS idle_months
+FROM g
+"""
+
+EXERCISE_SUGGESTIONS_SQL = """
+WITH t AS (SELECT DISTINCT r_userId AS u, e_exerciseId AS e FROM records JOIN exercises ON r_exerciseId = e_exerciseId),
+n AS (SELECT e, count(*) AS n FROM t GROUP BY e),
+o AS (SELECT a.e AS a, b.e AS b, count(*) AS both_n FROM t a JOIN t b ON a.u = b.u AND a.e <> b.e GROUP BY ALL),
+j AS (SELECT a, b, both_n / (x.n + y.n - both_n) AS overlap FROM o JOIN n x ON x.e = a JOIN n y ON y.e = b),
+m AS (SELECT u, count(*) AS trained FROM t GROUP BY u),
+s AS (SELECT t.u, j.b AS e, round(sum(overlap) / any_value(trained), 9) AS score
+      FROM t JOIN m ON m.u = t.u JOIN j ON j.a = t.e ANTI JOIN t k ON k.u = t.u AND k.e = j.b GROUP BY t.u, j.b),
+r AS (SELECT *, row_number() OVER (PARTITION BY u ORDER BY score DESC, e) AS position FROM s WHERE score > 0)
+SELECT u AS user_id, CAST(position AS INTEGER) AS position, e AS exercise_id, e_itemName AS exercise_name, score
+FROM r JOIN exercises ON e = e_exerciseId WHERE position <= 5
+"""
+
 RECORDS_FETCH_SQL = "SELECT r_logId, r_exerciseId, r_weight, r_reps FROM records WHERE r_userId = 1 AND r_setNumber = 1"
 
 _EV = "ev AS (SELECT DISTINCT ON (session_id, seq) * FROM set_events)"

@@ -45,14 +45,17 @@ def test_reference_ids_unique(spark, sf0001):
     assert r.where(F.col("booking_reference").isNull()).count() == 0
 
 
-def test_exact_quantiles_against_brute_force(spark):
+@pytest.mark.parametrize("gathered", [1, 100])
+def test_exact_quantiles_against_brute_force(spark, gathered):
     from bramble.operators.quantiles import exact_quantiles
     import numpy as np
-    rows = [("a", float(v)) for v in [1, 2, 3, 4]] + [("b", float(v)) for v in [5, 5, 5, 1, 9, 2, 2]] + [("c", 7.0)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["n"], r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75]).collect()}
-    for g in "abc":
-        vals = [v for k, v in rows if k == g]
-        exp = tuple(float(np.quantile(vals, p)) for p in (0.25, 0.5, 0.75))
-        assert got[g][0] == len(vals)
-        assert got[g][1:] == pytest.approx(exp)
+    random = np.random.default_rng(1)
+    columns = {"a": [1, 2, 3, 4], "b": [5, 5, 5, 1, 9, 2, 2], "c": [7], "none": [],
+               "ties": [3.0] * 3000 + list(random.normal(3, 1, 2000)), "wide": list(random.normal(0, 1, 5000) * 1e300)}
+    rows = [tuple(float(v[i]) if i < len(v) else None for v in columns.values()) for i in range(5000)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
+    probs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = exact_quantiles(df, list(columns), probs, gathered)
+    assert got.pop("none") == [None] * len(probs)
+    for c, found in got.items():
+        assert found == pytest.approx([float(np.quantile(columns[c], p)) for p in probs])

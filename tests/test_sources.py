@@ -69,3 +69,50 @@ def test_folder_without_csv_raises(spark):
     _write(os.path.join(folder, "notes.txt"), "nothing\n")
     with pytest.raises(FileNotFoundError):
         survey_folder_ingest(spark, folder)
+
+
+def test_mirror_follows_the_table_and_reports_changes(spark):
+    from bramble.sources.mirror import read_mirror, sync_mirror
+    schema = "id long, name string, height double, population long"
+    folder = tempfile.mkdtemp(prefix="bramble-mirror-")
+    nan = float("nan")
+
+    def sync(*rows):
+        changes = sync_mirror(spark.createDataFrame(rows, schema), folder, "id")
+        assert repr(sorted(map(tuple, read_mirror(spark, f"{folder}/table").collect()))) == repr(sorted(rows))
+        return sorted(map(tuple, changes.collect()))
+
+    assert sync((1, "a", nan, None), (2, "b", 1.0, 5)) == [(1, "insert", None), (2, "insert", None)]
+    assert sync((1, "a", nan, None), (2, "b", 1.0, 5)) == []
+    assert sync((1, "A", nan, 7), (3, None, None, None)) == \
+        [(1, "update", "name,population"), (2, "delete", None), (3, "insert", None)]
+    assert sync() == [(1, "delete", None), (3, "delete", None)]
+    assert sync() == []
+
+
+def test_sql_dump_with_odd_text(spark):
+    from bramble.sources.sql_dump import import_dump
+    folder, out = tempfile.mkdtemp(prefix="bramble-dump-"), tempfile.mkdtemp(prefix="bramble-tables-")
+    # a dump made up for the test
+    with open(f"{folder}/dump.sql", "w", newline="\r\n") as f:
+        f.write(r"""-- MySQL dump
+/*!40101 SET NAMES utf8 */;
+CREATE TABLE `notes` (
+  `id` int NOT NULL AUTO_INCREMENT,
+  `day` date DEFAULT NULL,
+  `weight` decimal(5,2) NOT NULL,
+  `note` varchar(50) DEFAULT 'a, `b`',
+  PRIMARY KEY (`id`)
+) ENGINE=InnoDB;
+INSERT INTO `notes` VALUES (9000000000,'2024-02-29',7.50,'it\'s (1,2); \\n\n\"x\"'),(2,NULL,-1.00,'NULL'),(3,NULL,0.00,NULL),(4,NULL,1.00,'');
+INSERT INTO `notes` VALUES (5,NULL,1.00,'),(6,');
+CREATE TABLE `empty` (
+  `id` int NOT NULL
+);
+""" + "INSERT INTO `notes` VALUES (7,NULL,1.00,'" + r"\'(" * 50_000 + "');\n")
+    tables = import_dump(spark, folder, out)
+    rows = sorted((r["id"], str(r["day"]), str(r["weight"]), r["note"]) for r in tables["notes"].collect())
+    assert rows == [(2, "None", "-1.00", "NULL"), (3, "None", "0.00", None), (4, "None", "1.00", ""),
+                    (5, "None", "1.00", "),(6,"), (7, "None", "1.00", "'(" * 50_000),
+                    (9000000000, "2024-02-29", "7.50", "it's (1,2); \\n\n\"x\"")]
+    assert tables["empty"].columns == ["id"] and tables["empty"].isEmpty()

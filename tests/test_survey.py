@@ -30,6 +30,7 @@ CASES = [
     (S.country_treatment_rates, Q.COUNTRY_TREATMENT_RATES_SQL),
     (S.top_countries_by_respondents, Q.TOP_COUNTRIES_BY_RESPONDENTS_SQL),
     (S.facet_values, Q.FACET_VALUES_SQL),
+    (S.survey_adjusted_rates, Q.SURVEY_ADJUSTED_RATES_SQL),
     (S.survey_rate_cube, Q.SURVEY_RATE_CUBE_SQL),
 ]
 

@@ -12,6 +12,8 @@ CASES = [
     (P.exercises_in_body_parts, Q.EXERCISES_IN_BODY_PARTS_SQL),
     (P.personal_bests, Q.PERSONAL_BESTS_SQL),
     (P.training_log_book, Q.TRAINING_LOG_BOOK_SQL),
+    (P.training_balance, Q.TRAINING_BALANCE_SQL),
+    (P.exercise_suggestions, Q.EXERCISE_SUGGESTIONS_SQL),
     (P.records_fetch, Q.RECORDS_FETCH_SQL),
     (P.current_sets, Q.CURRENT_SETS_SQL),
     (P.exercise_summary, Q.EXERCISE_SUMMARY_SQL),
