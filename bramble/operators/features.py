@@ -41,15 +41,16 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.min(F.struct(*others)).alias("_r")).select(key, "_r.*")
 
 
-def group_sizes(df: DataFrame, key: str, out: str) -> DataFrame:
-    """Rows sharing ``key`` across the whole table, joined back to every row."""
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias(out))
+def group_sizes(df: DataFrame, key: str, out: str, members: DataFrame | None = None) -> DataFrame:
+    """Rows of ``members`` (``df`` itself unless given) that share ``key``, joined to every row of ``df``."""
+    sizes = (df if members is None else members).groupBy(key).agg(F.count(F.lit(1)).cast("int").alias(out))
     return df.join(sizes, df[key].eqNullSafe(sizes[key]), "left").drop(sizes[key])
 
 
-def derived_features(df: DataFrame) -> DataFrame:
-    """Family, ticket-group, fare, name and cabin features of each passenger."""
-    d = group_sizes(df, "Ticket", "ticket_group_size")
+def derived_features(df: DataFrame, ticket_holders: DataFrame | None = None) -> DataFrame:
+    """Family, ticket-group, fare, name and cabin features of each passenger. Ticket groups are
+    counted over ``ticket_holders``, or over ``df`` itself."""
+    d = group_sizes(df, "Ticket", "ticket_group_size", ticket_holders)
     family = (F.col("SibSp") + F.col("Parch") + 1).cast("int")
     title_ok = F.col("Name").rlike(r"^.*?, [^.]*\.")
     title = F.when(title_ok, F.regexp_extract("Name", r"^.*?, ([^.]*)\.", 1))
@@ -143,11 +144,11 @@ def apply_scaling(df: DataFrame, params: dict[str, tuple[float, float]]) -> Data
     return df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in params.items()})
 
 
-def encode_passengers(df: DataFrame, embarked_mode) -> DataFrame:
+def encode_passengers(df: DataFrame, embarked_mode, ticket_holders: DataFrame | None = None) -> DataFrame:
     """Raw model columns: Sex code, one-hot port and class, family and fare features."""
     sex = F.create_map(*[x for k, v in SEX_CODES.items() for x in (F.lit(k), F.lit(v))])
     emb = F.coalesce(F.col("Embarked"), F.lit(embarked_mode)) if embarked_mode is not None else F.col("Embarked")
-    d = derived_features(df).select("PassengerId", "family_size", "is_alone", "ticket_group_size", "fare_per_person")
+    d = derived_features(df, ticket_holders).select("PassengerId", "family_size", "is_alone", "ticket_group_size", "fare_per_person")
     base = df.select("PassengerId", F.col("Survived").cast("int").alias("label"),
                      F.try_element_at(sex, F.col("Sex")).cast("double").alias("Sex"),
                      F.col("Age").cast("double").alias("Age"), F.col("cabin_score").cast("double").alias("cabin_score"),
@@ -162,14 +163,27 @@ def encode_passengers(df: DataFrame, embarked_mode) -> DataFrame:
 def prepare_features(passengers: DataFrame, test_fraction: float = 0.25, seed: int = 42) -> DataFrame:
     """Model-ready table: split, label and the 13 features, with the Age median and the
     scaling fitted on training rows only. NULL features stay NULL."""
+    return fit_features(passengers, test_fraction, seed)[0]
+
+
+def fit_features(passengers: DataFrame, test_fraction: float = 0.25, seed: int = 42) -> tuple[DataFrame, dict]:
+    """The table of ``prepare_features`` and the statistics that ``apply_statistics`` needs for
+    other passengers: the most frequent port, the median age, and mean and deviation per feature."""
     p = distinct_by_key(passengers, "PassengerId")
     split = stratified_split(p.select("PassengerId", "Survived"), "Survived", "PassengerId", test_fraction, seed) \
         .select("PassengerId", "split")
-    enc = durable(encode_passengers(p, mode_value(p, "Embarked")).join(split, "PassengerId"))
+    statistics = {"port": mode_value(p, "Embarked")}
+    enc = durable(encode_passengers(p, statistics["port"]).join(split, "PassengerId"))
     train = enc.where(F.col("split") == "train")
-    med = median_value(train, "Age")
-    if med is not None:
-        enc = enc.withColumn("Age", F.coalesce(F.col("Age"), F.lit(med)))
-        train = enc.where(F.col("split") == "train")
-    enc = apply_scaling(enc, fit_scaling(train, SCALED))
-    return enc.select("PassengerId", "split", "label", *FEATURES)
+    statistics["age"] = median_value(train, "Age")
+    statistics["scaling"] = fit_scaling(fill_age(train, statistics["age"]), SCALED)
+    return apply_statistics(enc, statistics).select("PassengerId", "split", "label", *FEATURES), statistics
+
+
+def fill_age(df: DataFrame, median: float | None) -> DataFrame:
+    return df if median is None else df.withColumn("Age", F.coalesce(F.col("Age"), F.lit(median)))
+
+
+def apply_statistics(encoded: DataFrame, statistics: dict) -> DataFrame:
+    """Encoded passengers with missing ages filled in and features scaled as fitted."""
+    return apply_scaling(fill_age(encoded, statistics["age"]), statistics["scaling"])
