@@ -61,10 +61,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document and its place there, by equal shares of the bytes."""
+    """The shard of every document and its place there, by equal shares of the bytes. A NULL text
+    counts as empty."""
     rows = read_table(spark, tables_dir, "documents").select(
         "doc_id", sharding.text_size("text").alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     return sharding.shard_slots(rows, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

@@ -1,6 +1,8 @@
+import zlib
+
 from pyspark.sql import functions as F
 
-from bramble.llm import sharding
+from bramble.llm import jobs, sharding
 from tests.llm import documents
 
 
@@ -35,3 +37,14 @@ def test_few_rows_and_none(spark):
     assert sorted(r.slot for r in sharding.shard_slots(rows, 16).collect()) == [0, 0]
     assert sharding.shard_slots(rows.limit(0), 16).count() == 0
     assert sharding.shard_documents(documents.table(spark).limit(0), 16).count() == 0
+
+
+def test_job_over_odd_documents(spark, tmp_path):
+    rows = [(1, "abc"), (2, None), (3, ""), (3, ""), (None, "é")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = jobs.document_shards(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["size"], r["text_crc32"]) for r in got) == sorted(
+        (i or 0, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in rows)
+    for shard in {r["shard"] for r in got}:
+        slots = sorted(r["slot"] for r in got if r["shard"] == shard)
+        assert 0 <= shard < 16 and slots == list(range(len(slots)))
