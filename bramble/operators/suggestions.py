@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 from bramble.session import durable
 
 
+#: Pairs of exercises that fit into every executor, in about 50 MB.
+PAIRS_EVERYWHERE = 1_000_000
+
+#: Users of a task that scores their candidates.
+USERS_AT_ONCE = 20_000
+
+
 def count_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How many users of a batch have both of two exercises. Memory grows with the exercises that the
     batch names, not with the users who share them."""
@@ -44,7 +51,11 @@ def suggest_items(records: DataFrame, exercises: DataFrame, k: int = 5) -> DataF
         .select("exercise", "other", (F.col("both") / (F.col("n") + F.col("m") - F.col("both"))).alias("overlap"))
     # one row per exercise with all that overlap with it, so a user's exercises meet whole lists
     lists = overlaps.groupBy("exercise").agg(F.collect_list(F.struct("other", "overlap")).alias("near"))
-    scored = users.select("user_id", "trained", F.explode("trained").alias("exercise")).join(lists, "exercise") \
+    # the users are many and stay where they are; left alone, the planner sends them all to the few tasks with lists
+    lists = F.broadcast(lists) if together.count() <= PAIRS_EVERYWHERE else lists.hint("merge")
+    # each user has a short row but many candidates, so tasks get a number of users and not of bytes
+    tasks = max(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), users.count() // USERS_AT_ONCE + 1)
+    scored = users.repartition(tasks, "user_id").select("user_id", "trained", F.explode("trained").alias("exercise")).join(lists, "exercise") \
         .select("user_id", "trained", F.inline("near")) \
         .where(~F.array_contains("trained", F.col("other"))) \
         .groupBy("user_id", F.col("other").alias("exercise_id")).agg(

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bramble.operators import suggestions as SU
 from bramble.operators import workouts as W
 from bramble.plans import workouts as P
 from bramble.plans import workouts_sql as Q
@@ -109,3 +110,11 @@ def test_finished_sets_append_once(spark, sf0001, tmp_path):
     again = P.run_finished_sets_to_records(spark, sf0001, lake)
     assert again.count() == 0
     assert spark.read.parquet(lake + "/records").count() == spark.read.parquet(f"{sf0001}/records.parquet").count() + n
+
+
+def test_users_with_suggestions_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(SU, "USERS_AT_ONCE", 20)
+    records = spark.range(1200).selectExpr("id % 400 as r_userId", "cast(id % 7 as int) as r_exerciseId")
+    exercises = spark.range(7).selectExpr("cast(id as int) as e_exerciseId", "string(id) as e_itemName")
+    tasks = SU.suggest_items(records, exercises).groupBy(F.spark_partition_id()).agg(F.count_distinct("user_id")).collect()
+    assert len(tasks) > 8 and max(r[1] for r in tasks) < 60
