@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bramble.functions.geo import EARTH_RADIUS_KM, KM_PER_MILE, haversine_km
+from bramble.operators import around as A
 from bramble.operators import geo as G
 from bramble.plans import places as P
 from bramble.plans import places_sql as Q
@@ -198,3 +199,20 @@ def test_address_limited_to_a_name(spark, sf0001):
     address = P.resolve_places(spark, sf0001).where("place_id is not null").first()["address"]
     name = _live_places(spark, sf0001).iloc[7]["name"]
     assert P.resolve_place(spark, sf0001, address=address, name=name).first()["name"] == name
+
+
+def test_places_around_points_meet_in_blocks(spark, monkeypatch):
+    """Dense places, copies and a lone one, made up for the test; small blocks give what all pairs give."""
+    monkeypatch.setattr(A, "POINTS", 7)
+    monkeypatch.setattr(A, "PLACES", 20)
+    places = spark.range(300).selectExpr("id", "10 + (id % 50) * 0.01D as lat", "179.9D + (id % 7) * 0.02D as lon",
+                                         "nullif(id % 11, 3) as value").union(spark.sql("select 900L, -80D, 0D, 1L"))
+    points = places.where("id % 3 = 0").select(F.col("id").alias("key"), "lat", "lon")
+    pairs = points.withColumnsRenamed({"lat": "a", "lon": "b"}).crossJoin(places).withColumn(
+        "km", haversine_km(F.col("a"), F.col("b"), F.col("lat"), F.col("lon"))).where("km <= 20 and key != id").toPandas()
+    for by_distance in (True, False):
+        got = A.first_around(points, places, 20, 4, by_distance, others=True).toPandas()
+        want = pairs.sort_values(["key", "km" if by_distance else "value", "id"]).groupby("key")
+        assert got.sort_values(["key", "position"]).groupby("key")["id"].agg(list).to_dict() == want["id"].agg(lambda x: list(x)[:4]).to_dict()
+        assert got.groupby("key")["total_count"].first().to_dict() == want.size().to_dict()
+    assert 900 not in got["key"].tolist()
