@@ -3,6 +3,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from bramble.operators.workouts import personal_bests
 from bramble.plans import workout_streams as S
 from bramble.plans import workout_streams_sql as Q
 from bramble.plans.workouts import run_finished_sets_to_records
+from bramble.streaming import session_state
 from tests.oracle import assert_same, duck_rows, duckdb_over, spark_rows
 
 CASES = [
@@ -183,3 +185,17 @@ def test_activity_sessions_across_days_late_events_and_repeats(spark):
     assert sessions((5, 40, "add", "10"), (1, -20, "add", "50")) == [(-20, 85, 4, 60, 240)]
     # an event that is no set changes nothing
     assert sessions((6, 300, "finish", None)) == [(-20, 85, 4, 60, 240)]
+
+
+def test_session_state_does_not_depend_on_how_events_are_delivered():
+    """One session (made up for the test) at once, and in two overlapping parts out of order."""
+    actions = ["add", "toggle", "add", "edit", "toggle", "delete", "finish"]
+    events = pd.DataFrame({"seq": range(1, 8), "user_id": 5, "action": actions, "exercise": ["squat", None, "row", None, None, None, None],
+                           "set_id": [1.0, 1, 2, 1, 2, 2, None], "ts_us": range(10, 17), "w": [50, 0, 20, 60, 0, 0, 0], "r": 3})
+    whole, parts = session_state._new_state(), session_state._new_state()
+    session_state._apply(whole, events)
+    for part in (events[3:][::-1], events[:5]):
+        session_state._apply(parts, part)
+    assert whole["seen"] == parts["seen"] == [[1, 7]]
+    rows = [session_state._summary(9, state).values.tolist() for state in (whole, parts)]
+    assert rows == [[[9, 5, "squat", 1, 60, 180]]] * 2
