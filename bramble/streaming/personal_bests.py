@@ -21,6 +21,9 @@ from bramble.operators.workouts import personal_bests
 from bramble.sources.files import write_parquet
 from bramble.streaming.common import batches, newest
 
+#: Events that one task works out again, and the shuffled bytes it reads; sorting takes many times as much memory.
+TASK_EVENTS, TASK_BYTES = 100_000, "8m"
+
 BESTS_SCHEMA = ("user_id long, exercise_name string, best_before decimal(5,2), max_weight decimal(5,2), "
                 "improved boolean")
 
@@ -33,6 +36,13 @@ def start_bests(records: DataFrame, exercises: DataFrame, out_dir: str) -> None:
     write_parquet(bests, os.path.join(out_dir, "bests", "batch=-1"))
 
 
+def keep_tasks_small(spark: SparkSession, events: int) -> None:
+    """Let the number of tasks, not their memory, grow with the events. ``spark`` is the stream's own session."""
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), events // TASK_EVENTS + 1)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
+
+
 def bests_update(out_dir: str, done_sets: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """The step for one micro-batch of events.
 
@@ -46,7 +56,9 @@ def bests_update(out_dir: str, done_sets: Callable[[DataFrame], DataFrame]) -> C
         write_parquet(events, os.path.join(folder("events"), f"batch={batch}"))
         stored = spark.read.schema(events.schema).parquet(os.path.join(folder("events"), f"batch={batch}"))
         touched = stored.select("session_id").distinct()
-        whole = spark.read.schema(events.schema).parquet(folder("events")).join(touched, "session_id", "left_semi")
+        known = spark.read.schema(events.schema).parquet(folder("events"))
+        keep_tasks_small(spark, known.count())
+        whole = known.join(touched, "session_id", "left_semi")
         best = done_sets(whole).groupBy("session_id", "user_id", "exercise_name").agg(F.max("weight").alias("weight"))
         # A session without such sets keeps one row without exercise, which replaces its earlier rows.
         write_parquet(touched.join(best, "session_id", "left"), os.path.join(folder("sessions"), f"batch={batch}"))

@@ -11,6 +11,7 @@ from bramble.operators.workouts import personal_bests
 from bramble.plans import workout_streams as S
 from bramble.plans import workout_streams_sql as Q
 from bramble.plans.workouts import run_finished_sets_to_records
+from bramble.streaming import personal_bests as bests
 from bramble.streaming import session_state
 from tests.oracle import assert_same, duck_rows, duckdb_over, spark_rows
 
@@ -199,3 +200,12 @@ def test_session_state_does_not_depend_on_how_events_are_delivered():
     assert whole["seen"] == parts["seen"] == [[1, 7]]
     rows = [session_state._summary(9, state).values.tolist() for state in (whole, parts)]
     assert rows == [[[9, 5, "squat", 1, 60, 180]]] * 2
+
+
+def test_more_events_give_more_tasks_and_not_larger_ones(spark):
+    own = spark.newSession()
+    before = int(own.conf.get("spark.sql.shuffle.partitions"))
+    bests.keep_tasks_small(own, 10)
+    assert int(own.conf.get("spark.sql.shuffle.partitions")) == before
+    bests.keep_tasks_small(own, 1000 * bests.TASK_EVENTS)
+    assert int(own.conf.get("spark.sql.shuffle.partitions")) == 1001
