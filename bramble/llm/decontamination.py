op4_benchmark_decontamination: cut words faster and compare fewer windows

Symptom: The query took 847 CPU seconds per GB of documents, nearly all of it in finding and comparing words.
Evidence: The pattern for a word tested each character against a list of excluded ranges; on 0.1 GB, counting words took about 100 CPU seconds, and 13 with the same characters given as classes. Every window of ten words also carried all words of its document and was cut out again as a join key.
Fix: Words are matched by character classes. Windows that start close together share the words in their middle, which are now looked up first; only passages whose shared words occur in the benchmark are compared window by window.
Effect: at 0.6 GB of input CPU 916 -> 399 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7474 -> 2521 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 112 -> 48 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 369 -> 223 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,7 +1,8 @@
 """Find and remove benchmark passages in training documents.
 
 The word windows of all benchmark items form one hash set. Every window of every document is
-looked up in it, and a hit counts only if the words themselves are equal.
+looked up in it, and a hit counts only if the words themselves are equal. Windows that start close
+together share the words in their middle, so one lookup of these words rules out all of them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 
 from bramble.llm.tables import stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Letters and digits. Classes that name them match several times faster than one that lists the
+#: ranges of all other characters.
+LETTER = r"\p{Alnum}\P{ASCII}"
+WORD = f"[{LETTER}]+"
 #: Up to this many benchmark windows (well under 100 MB) the hash set is sent to all executors;
 #: a larger one is joined by shuffling.
 BROADCAST_WINDOWS = 200_000
@@ -61,8 +65,7 @@ def word_hashes(all_words: str | Column) -> Column:
 
 def word_count(text: str | Column) -> Column:
     """Number of words, without cutting them out."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")),
-                      F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def window_hashes(hashes: str, length: int) -> Column:
@@ -79,6 +82,37 @@ def window_hashes(hashes: str, length: int) -> Column:
         F.array().cast("array<struct<start:int,length:int,hash:bigint>>"))
 
 
+def window_step(length: Column | int) -> Column | int:
+    """How many windows in a row are ruled out at once; they share ``length - step + 1`` words."""
+    return F.ceil(length / 2).cast("int") if isinstance(length, Column) else -(-length // 2)
+
+
+def passages(all_words: str, length: int) -> Column:
+    """Overlapping passages that hold every window of ``length`` words once: number of the first
+    word, length of the windows, hash of the words that all windows of the passage share, words.
+    Behind the last word of a document the words are NULL.
+    """
+    step = window_step(length)
+    starts = F.sequence(F.lit(1), F.size(all_words) - (length - 1), F.lit(step))
+
+    def cut(i: Column) -> Column:
+        # Not with slice, which goes through the whole document each time.
+        near = [F.get(F.col(all_words), i + (k - 1)) for k in range(length + step - 1)]
+        return F.struct(i.alias("first"), F.lit(length).alias("size"),
+                        F.xxhash64(*near[step - 1:length]).alias("shared"),
+                        F.array(*near).alias("passage"))
+
+    return F.when(F.size(all_words) >= length, F.transform(starts, cut)).otherwise(
+        F.array().cast("array<struct<first:int,size:int,shared:bigint,passage:array<string>>>"))
+
+
+def shared_words(windows: DataFrame) -> DataFrame:
+    """The hashes that a passage with one of ``windows`` can have."""
+    step = window_step(F.col("length"))
+    return windows.select(F.explode(F.transform(F.sequence(F.lit(1), step), lambda i: F.xxhash64(
+        window("window", i, F.col("length") - step + 1)))).alias("shared")).distinct()
+
+
 def find_benchmark_words(docs: DataFrame, items: DataFrame, n: int = 10, doc_id: str = "doc_id",
                          text: str = "text", item_id: str = "item_id") -> DataFrame:
     """Per document (doc_id, text_hash): the word spans of benchmark windows and their items.
@@ -88,16 +122,22 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, n: int = 10, doc_id:
     """
     index = stored(benchmark_windows(items, n, item_id, "text"), "benchmark-windows")
     lengths = sorted(r["length"] for r in index.select("length").distinct().collect())
-    found = index.withColumnRenamed("length", "of")
+    found, shared = index.withColumnRenamed("length", "of"), shared_words(index)
     if index.count() <= BROADCAST_WINDOWS:
-        found = F.broadcast(found)
+        found, shared = F.broadcast(found), F.broadcast(shared)
     scanned = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                          words(text).alias("words")).withColumn("hashes", word_hashes("words"))
-    hashes = F.concat(*(window_hashes("hashes", length) for length in lengths or [n]))
-    hits = (scanned.select("doc_id", "text_hash", "words", F.inline(hashes))
+                          words(text).alias("words"))
+    likely = (scanned.select("doc_id", "text_hash", F.inline(F.concat(
+                  *(passages("words", length) for length in lengths or [n]))))
+              .join(shared, "shared", "left_semi").withColumn("passage", F.array_compact("passage"))
+              .withColumn("hashes", word_hashes("passage")))
+    hashes = F.coalesce(*(F.when(F.col("size") == length, window_hashes("hashes", length))
+                          for length in lengths or [n]))
+    hits = (likely.select("doc_id", "text_hash", "first", "passage", F.inline(hashes))
             .join(found, "hash")
             .where((F.col("of") == F.col("length"))
-                   & (window("words", F.col("start"), F.col("length")) == F.col("window"))))
+                   & (window("passage", F.col("start"), F.col("length")) == F.col("window")))
+            .withColumn("start", F.col("first") + F.col("start") - 1))
     return hits.groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
@@ -129,9 +169,8 @@ def remove_benchmark_spans(docs: DataFrame, items: DataFrame, n: int = 10) -> Da
     together with the characters between them and before the next word.
     """
     hits = find_benchmark_words(docs, items, n).select("doc_id", "text_hash", "spans").alias("hit")
-    head = F.regexp_extract(F.col("doc.text"), r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*", 0)
-    piece = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
-    pieces = F.regexp_extract_all(F.col("doc.text"), F.lit(piece), F.lit(0))
+    head = F.regexp_extract(F.col("doc.text"), f"^[^{LETTER}]*", 0)
+    pieces = F.regexp_extract_all(F.col("doc.text"), F.lit(f"{WORD}[^{LETTER}]*"), F.lit(0))
     hit = F.array_distinct(F.flatten(F.transform(
         "hit.spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))
     kept = F.array_except(F.sequence(F.lit(1), F.size(pieces)), hit)

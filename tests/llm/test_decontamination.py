@@ -45,6 +45,29 @@ def test_hits_match_a_plain_search(spark, monkeypatch):
         assert got == {k: v for k, v in want.items() if v[0]}
 
 
+def test_words_are_letters_and_digits(spark):
+    # Made up for the test.
+    text = "".join(map(chr, range(128))) + " É9é-ß\u2028x \U0001F600 _a_B"
+    row = spark.createDataFrame([(text,), (None,), ("",), ("--",)], "text string").select(
+        dec.words("text").alias("words"), dec.word_count("text").alias("n")).collect()
+    assert [r["words"] for r in row] == [tokens(text), [], [], []]
+    assert [r["n"] for r in row] == [len(tokens(text)), 0, 0, 0]
+
+
+def test_only_passages_with_benchmark_words_are_compared(spark):
+    """Every window lies in one passage, and no row carries all words of its document."""
+    for n, size in ((1, 1), (2, 5), (3, 7), (9, 9), (10, 10), (10, 14), (10, 61)):
+        doc = spark.createDataFrame([([str(i) for i in range(1, size + 1)],)], "words array<string>")
+        found = doc.select(F.inline(dec.passages("words", n))).collect()
+        starts = [r["first"] + i for r in found
+                  for i in range(len([w for w in r["passage"] if w]) - n + 1)]
+        assert sorted(starts) == [*range(1, size - n + 2)]
+        assert max(len(r["passage"]) for r in found) < 2 * n
+    docs, (_, items) = documents.table(spark), items_table(spark)
+    plan = dec.find_benchmark_words(docs, items)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+
+
 def test_documents_and_spans_are_removed(spark):
     docs = documents.table(spark)
     rows, items = items_table(spark)
