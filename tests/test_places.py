@@ -216,3 +216,21 @@ def test_places_around_points_meet_in_blocks(spark, monkeypatch):
         assert got.sort_values(["key", "position"]).groupby("key")["id"].agg(list).to_dict() == want["id"].agg(lambda x: list(x)[:4]).to_dict()
         assert got.groupby("key")["total_count"].first().to_dict() == want.size().to_dict()
     assert 900 not in got["key"].tolist()
+
+
+def test_places_are_sent_once_to_each_region_in_reach(spark):
+    cubes = [(x, y, z) for x in range(-4, 4) for y in (-1, 0, 3) for z in (-3, 2)]
+    got = A._regions_in_reach(spark.createDataFrame(cubes, "cx long, cy long, cz long")).collect()
+    around = lambda c: {(c + d) // A.REGION_CUBES for d in (-1, 0, 1)}
+    assert sorted(map(tuple, got)) == sorted(
+        (*c, x, y, z) for c in cubes for x in around(c[0]) for y in around(c[1]) for z in around(c[2]))
+    assert len(got) <= 8 * len(cubes)
+
+
+def test_points_and_places_without_coordinates_are_left_out(spark):
+    points = spark.sql("select * from values ('a', 1D, 1D), ('b', null, 1D), ('c', 60D, 1D) as t(key, lat, lon)")
+    places = spark.sql("select * from values (1L, 1D, 1D, null), (2L, 1D, null, 1L), (3L, 1.01D, 1D, 5L) as t(id, lat, lon, value)")
+    rows = lambda *tables: [(r["key"], r["id"], r["position"], r["total_count"]) for r in A.first_around(
+        *tables, 20, 4, by_distance=False).orderBy("key", "position").collect()]
+    assert rows(points, places) == [("a", 3, 1, 2), ("a", 1, 2, 2)]
+    assert rows(points.limit(0), places) == rows(points, places.limit(0)) == []
